@@ -8,10 +8,16 @@ the feed's defaults (team 77, league 100, season 2024).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.plans import audit, league, players, reports, snapshots, star
-from touchline.sources import responses
+from touchline.plans import audit, league, players, reports, snapshots, star, warehouse
+from touchline.plans.warehouse import LOAD_HOUR
+from touchline.schemas import LOAD_ORDER
+from touchline.session import new_run_folder
+from touchline.sources import catalog, feeds, responses, staging
 from touchline.sources.landed import load_landed
 
 FOCUS_TEAM = 77
@@ -280,3 +286,134 @@ def player_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def position_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     landed = load_landed(spark, folder)
     return audit.position_mismatch(landed.api, landed.stats)
+
+
+# --- warehouse loading -------------------------------------------------------------------
+
+def _write_new(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a folder no earlier run used and read it back."""
+    path = new_run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _replayed(spark: SparkSession, folder: str, team_id: int) -> dict[str, DataFrame]:
+    return warehouse.replay_history(load_landed(spark, folder), team_id)
+
+
+def upsert_dim_team(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return _write_new(spark, _replayed(spark, folder, team_id)["dim_team"], "dim_team")
+
+
+def upsert_dim_venue(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return _write_new(spark, _replayed(spark, folder, team_id)["dim_venue"], "dim_venue")
+
+
+def upsert_dim_player(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return _write_new(spark, _replayed(spark, folder, team_id)["dim_player"], "dim_player")
+
+
+def insert_dim_date(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return _write_new(spark, _replayed(spark, folder, team_id)["dim_date"], "dim_date")
+
+
+def upsert_fact_match(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return _write_new(spark, _replayed(spark, folder, team_id)["fact_match"], "fact_match")
+
+
+def upsert_fact_player_stat(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return _write_new(spark, _replayed(spark, folder, team_id)["fact_player_stat"], "fact_player_stat")
+
+
+def upsert_fact_gk_stat(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return _write_new(spark, _replayed(spark, folder, team_id)["fact_gk_stat"], "fact_gk_stat")
+
+
+def warehouse_integrity_check(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return warehouse.integrity_report(_star(spark, folder, team_id))
+
+
+def load_row_counts(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    return warehouse.row_counts(_star(spark, folder, team_id))
+
+
+def create_warehouse(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
+                     database: str = "touchline_warehouse") -> DataFrame:
+    """Create the seven catalog tables (idempotent), fill empty ones from a
+    build over the landed tables, and return rows per table."""
+    location = new_run_folder(spark, "catalog")
+    names = catalog.create_warehouse(spark, database, location)
+    catalog.create_warehouse(spark, database, location)
+    built = warehouse.staged_tables(_star(spark, folder, team_id))
+    built["fact_match"] = warehouse.to_warehouse(
+        "fact_match", warehouse.lookup_date_ids(built["fact_match"], built["dim_date"])
+        .withColumn("created_at", F.current_timestamp()))
+    for name in LOAD_ORDER:
+        catalog.insert_into(spark, database, name, built[name])
+    return warehouse.row_counts_of({n.split(".")[1]: spark.table(n) for n in names})
+
+
+def staging_csv_roundtrip(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Write the seven staged tables as CSV, read them back with warehouse
+    types, and report per table the rows written and read and whether the
+    read-back equals what was written."""
+    built = {n: df.select(*staging.staged_schema(n).fieldNames())
+             for n, df in warehouse.staged_tables(_star(spark, folder, team_id)).items()}
+    stage = new_run_folder(spark, "staging")
+    # The written tables are materialised once so both sides of the
+    # comparison read the same rows.
+    written = {n: _write_new(spark, df, f"staging-source/{n}") for n, df in built.items()}
+    paths = staging.write_staging(written, stage)
+    return warehouse.compare_tables(written, {n: staging.read_csv(spark, p, n) for n, p in paths.items()})
+
+
+def raw_feed_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_run_folder(spark, "raw-feeds")
+    paths = feeds.write_feeds(load_landed(spark, folder), out)
+    return feeds.line_counts(spark, paths)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
+                      warehouse_dir: str | None = None, fail_on_violation: bool = False) -> DataFrame:
+    """One refresh of the warehouse from the landed tables, run twice to
+    show that the rerun changes nothing; returns rows and checksums of the
+    committed tables and the number of integrity violations found."""
+    landed = load_landed(spark, folder)
+    warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
+    load_time = dt.datetime(2025, 7, 7, LOAD_HOUR)
+    first = warehouse.refresh(spark, landed, warehouse_dir, team_id, load_time,
+                              fail_on_violation=fail_on_violation)
+    warehouse.refresh(spark, landed, warehouse_dir, team_id, load_time,
+                      fail_on_violation=fail_on_violation)
+    counts = first.violations.groupBy("table_name").agg(F.sum("rows").alias("violations"))
+    return (warehouse.table_summary(warehouse.read_warehouse(spark, warehouse_dir))
+            .join(counts, "table_name", "left")
+            .select("table_name", "rows", "checksum",
+                    F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+                    F.lit(first.version).alias("version")))
+
+
+def refresh_restart_after_failure(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
+                                  stop_after: str = "dim_player") -> DataFrame:
+    """Stop a refresh after staging ``stop_after``, check that nothing was
+    committed, resume it, and compare with an uninterrupted refresh."""
+    landed = load_landed(spark, folder)
+    load_time = dt.datetime(2025, 7, 7, LOAD_HOUR)
+    resumed_dir = new_run_folder(spark, "warehouse-resumed")
+    try:
+        warehouse.refresh(spark, landed, resumed_dir, team_id, load_time, fail_on_violation=False,
+                          stop_after=stop_after)
+    except warehouse.RefreshInterrupted:
+        pass
+    if warehouse.current_version(spark, resumed_dir)[0] != 0:
+        raise RuntimeError("a stopped refresh must not commit")
+    warehouse.refresh(spark, landed, resumed_dir, team_id, load_time, fail_on_violation=False)
+    clean_dir = new_run_folder(spark, "warehouse-clean")
+    warehouse.refresh(spark, landed, clean_dir, team_id, load_time, fail_on_violation=False)
+    resumed = warehouse.table_summary(warehouse.read_warehouse(spark, resumed_dir))
+    clean = warehouse.table_summary(warehouse.read_warehouse(spark, clean_dir)).select(
+        "table_name", F.col("rows").alias("clean_rows"), F.col("checksum").alias("clean_checksum"))
+    return resumed.join(clean, "table_name").select(
+        "table_name", "rows", "checksum",
+        ((F.col("rows") == F.col("clean_rows")) & (F.col("checksum") == F.col("clean_checksum")))
+        .alias("same_as_uninterrupted"))

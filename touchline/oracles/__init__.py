@@ -1,0 +1,16 @@
+"""DuckDB SQL that states what some jobs return, over the landed tables
+registered as views under their names. The tests compare each job with
+its SQL."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name to SQL text, one ``.sql`` file per job in this package."""
+    out = {}
+    for item in resources.files(__package__).iterdir():
+        if item.name.endswith(".sql"):
+            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import FINAL_STATUSES, FINISHED_STATUSES, SQUAD_POSITION_CODES, position_code
+from touchline.operators.dedup import exact_distinct_count
 from touchline.operators.latest import first_per_key
 from touchline.plans.snapshots import fixture_rows, flatten_player_lines, squad_players
 
@@ -58,23 +59,6 @@ def late_corrections(feed: DataFrame) -> DataFrame:
         F.col("last.home_goals").alias("new_home"), F.col("last.away_goals").alias("new_away"))
 
 
-def exact_distinct_count(df: DataFrame) -> DataFrame:
-    """Rows and distinct rows (equal in every column, NULL equal to NULL).
-
-    Rows are first grouped by a 64-bit hash of the whole row, so only hashes
-    cross the shuffle; rows sharing a hash are then compared in full, which
-    keeps the count exact under hash collisions."""
-    hashed = df.withColumn("_h", F.xxhash64(*df.columns))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    shared = per_hash.where(F.col("_n") > 1).select("_h")
-    exact = (hashed.join(shared, "_h", "left_semi").groupBy(*df.columns, "_h").agg(F.lit(1).alias("_one"))
-             .groupBy("_h").agg(F.count(F.lit(1)).alias("_d")))
-    counted = per_hash.join(exact, "_h", "left").select(
-        "_n", F.when(F.col("_n") > 1, F.col("_d")).otherwise(F.lit(1)).alias("_d"))
-    return counted.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-                       F.coalesce(F.sum("_d"), F.lit(0)).cast("bigint").alias("distinct_rows"))
-
-
 def duplicate_landings(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [exact_distinct_count(df).select(F.lit(name).alias("table_name"), "rows", "distinct_rows")
              for name, df in tables.items()]

@@ -188,7 +188,7 @@ def flatten_player_lines(stats: DataFrame) -> DataFrame:
 def latest_team_profiles(api: DataFrame, by: Sequence[str] = (), team_id: int | None = None) -> DataFrame:
     """Per team id, the element of its latest successful teams call (first
     position within it)."""
-    els = team_elements(api).select(*by, "request_seq", "position",
+    els = team_elements(api, by).select(*by, "request_seq", "position",
                                     F.col("element.team").alias("team"),
                                     F.col("element.venue").alias("venue"))
     els = els.withColumn("team_id", F.col("team.id")).where(F.col("team_id").isNotNull())
@@ -211,7 +211,7 @@ def team_profiles(api: DataFrame) -> DataFrame:
 
 def squad_players(api: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every player entry of every successful squad element."""
-    els = squad_elements(api).select(*keep, "request_seq", "position",
+    els = squad_elements(api, keep).select(*keep, "request_seq", "position",
                                      F.col("element.team.id").alias("team_id"),
                                      F.col("element.players").alias("players"))
     return els.select(*keep, "request_seq", F.col("position").alias("element_position"), "team_id",
@@ -224,7 +224,7 @@ def current_squads(api: DataFrame, by: Sequence[str] = (), team_id: int | None =
     The latest call is chosen per team over the small element rows, and
     only then are its players exploded; a player listed twice keeps its
     first entry."""
-    els = squad_elements(api).select(*by, "request_seq", "position",
+    els = squad_elements(api, by).select(*by, "request_seq", "position",
                                      F.col("element.team.id").alias("team_id"),
                                      F.col("element.players").alias("players"))
     els = els.where(F.col("team_id").isNotNull())

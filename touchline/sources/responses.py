@@ -9,6 +9,8 @@ A body that is not valid JSON parses to NULL and yields nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def _successful(api: DataFrame, endpoint: str | None) -> DataFrame:
 
 def response_elements(api: DataFrame, endpoint: str | None = None,
                       element_ddl: str | None = None,
-                      skip_error_calls: bool = False) -> DataFrame:
+                      skip_error_calls: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of the ``response`` array of successful calls.
 
     Columns: request_seq, called_at, endpoint, params, position (0-based),
@@ -35,23 +37,23 @@ def response_elements(api: DataFrame, endpoint: str | None = None,
     element_type = f"struct<{element_ddl}>" if element_ddl else "string"
     envelope = f"errors string, response array<{element_type}>"
     parsed = _successful(api, endpoint).select(
-        "request_seq", "called_at", "endpoint", "params",
+        *keep, "request_seq", "called_at", "endpoint", "params",
         F.from_json("body", envelope).alias("env"))
     if skip_error_calls:
         parsed = parsed.where(~json_nonempty(F.col("env.errors")))
     return parsed.select(
-        "request_seq", "called_at", "endpoint", "params",
+        *keep, "request_seq", "called_at", "endpoint", "params",
         F.posexplode("env.response").alias("position", "element"))
 
 
-def team_elements(api: DataFrame) -> DataFrame:
+def team_elements(api: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed elements of successful ``teams`` calls without errors."""
-    return response_elements(api, "teams", TEAM_ELEMENT_DDL, skip_error_calls=True)
+    return response_elements(api, "teams", TEAM_ELEMENT_DDL, skip_error_calls=True, keep=keep)
 
 
-def squad_elements(api: DataFrame) -> DataFrame:
+def squad_elements(api: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed elements of successful ``players/squads`` calls without errors."""
-    return response_elements(api, "players/squads", SQUAD_ELEMENT_DDL, skip_error_calls=True)
+    return response_elements(api, "players/squads", SQUAD_ELEMENT_DDL, skip_error_calls=True, keep=keep)
 
 
 def unwrap_responses(api: DataFrame) -> DataFrame:
