@@ -1,0 +1,48 @@
+"""Jobs against their DuckDB statements on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+import pytest
+from touchline import jobs
+from touchline.oracles import oracle_queries
+
+TABLES = ("api_responses", "fixture_feed", "player_stat_feed")
+
+
+def _norm(v):
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return None
+    if isinstance(v, (float, decimal.Decimal)):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    return v
+
+
+def _sorted(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, 'sf0.01', t)}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
+def test_job_matches_its_sql(spark, duck, data_dir, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
+    rel = duck.sql(oracle_queries()[name])
+    assert [c.lower() for c in rel.columns] == df.columns
+    assert _sorted(df.collect()) == _sorted(rel.fetchall())
