@@ -19,6 +19,7 @@ from touchline.schemas import LOAD_ORDER
 from touchline.session import new_run_folder
 from touchline.sources import catalog, feeds, responses, staging
 from touchline.sources.landed import load_landed
+from touchline.streaming import fixture_state, stat_upsert
 
 FOCUS_TEAM = 77
 FOCUS_LEAGUE = 100
@@ -417,3 +418,22 @@ def refresh_restart_after_failure(spark: SparkSession, folder: str, team_id: int
         "table_name", "rows", "checksum",
         ((F.col("rows") == F.col("clean_rows")) & (F.col("checksum") == F.col("clean_checksum")))
         .alias("same_as_uninterrupted"))
+
+
+# --- streams ---------------------------------------------------------------------------------
+
+def stream_fixture_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the fixture feed through the fixture-state job from a fresh
+    checkpoint and return the resulting state table."""
+    run = new_run_folder(spark, "stream-fixture-state")
+    return fixture_state.run_fixture_state(spark, folder, f"{run}/state", f"{run}/checkpoint",
+                                           file_pattern="fixture_feed.parquet")
+
+
+def stream_stat_upsert(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Stream the statistics feed into the focus team's outfield fact from
+    a fresh checkpoint and return the fact table."""
+    run = new_run_folder(spark, "stream-stat-upsert")
+    return stat_upsert.run_stat_upsert(spark, load_landed(spark, folder).fixtures, folder, f"{run}/fact",
+                                       f"{run}/checkpoint", team_id,
+                                       file_pattern="player_stat_feed.parquet")

@@ -85,10 +85,13 @@ def focus_fixture_ids(feed: DataFrame, team_id: int, by: Sequence[str] = ()) ->
 
 
 def focus_lines(feed: DataFrame, stats: DataFrame, team_id: int, by: Sequence[str] = (),
-                fields: Sequence[str] | None = None) -> DataFrame:
+                fields: Sequence[str] | None = None, fixture_ids: DataFrame | None = None) -> DataFrame:
     """The focus team's player lines from the current statistics of each
-    fixture whose current snapshot has the team on a side."""
-    lines = stat_lines(stats, by, fixture_ids=focus_fixture_ids(feed, team_id, by), fields=fields)
+    fixture whose current snapshot has the team on a side (``fixture_ids``
+    when already known)."""
+    if fixture_ids is None:
+        fixture_ids = focus_fixture_ids(feed, team_id, by)
+    lines = stat_lines(stats, by, fixture_ids=fixture_ids, fields=fields)
     return lines.where(F.col("team_id") == team_id)
 
 
@@ -144,10 +147,10 @@ def _first_line_per_player(lines: DataFrame, by: Sequence[str]) -> DataFrame:
                          [F.col("block_index"), F.col("player_index")])
 
 
-def build_player_facts(feed: DataFrame, stats: DataFrame, team_id: int,
-                       by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def build_player_facts(feed: DataFrame, stats: DataFrame, team_id: int, by: Sequence[str] = (),
+                       fixture_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Outfield and goalkeeper facts from one pass over the focus lines."""
-    lines = focus_lines(feed, stats, team_id, by, STAT_FIELDS).where(
+    lines = focus_lines(feed, stats, team_id, by, STAT_FIELDS, fixture_ids).where(
         F.col("has_stats") & F.col("player_id").isNotNull())
     keeper = is_goalkeeper("position")
     outfield = _first_line_per_player(lines.where(~keeper), by).select(
