@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import audit, league, players, reports, snapshots, star, warehouse
+from touchline.plans import audit, league, model, players, ratings, reports, snapshots, star, warehouse
 from touchline.plans.warehouse import LOAD_HOUR
 from touchline.schemas import LOAD_ORDER
 from touchline.session import new_run_folder
@@ -437,3 +437,13 @@ def stream_stat_upsert(spark: SparkSession, folder: str, team_id: int = FOCUS_TE
     return stat_upsert.run_stat_upsert(spark, load_landed(spark, folder).fixtures, folder, f"{run}/fact",
                                        f"{run}/checkpoint", team_id,
                                        file_pattern="player_stat_feed.parquet")
+
+
+# --- ratings and models -------------------------------------------------------------
+
+def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.elo_ratings(spark, load_landed(spark, folder).fixtures)
+
+
+def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    return model.match_outcome_model(spark, load_landed(spark, folder).fixtures)

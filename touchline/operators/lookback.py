@@ -56,3 +56,24 @@ def trailing_window(df: DataFrame, key: str, order: Sequence[str], time_col: str
     for name, (func, column) in aggregates.items():
         out = out.withColumn(name, getattr(F, func)(F.col(column)).over(frame))
     return out.where(~F.col("_context")).drop("_bucket", "_context")
+
+
+def preceding_sum(df: DataFrame, key: str, order: Sequence[str], time_col: str, value: str,
+                  out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Sum of ``value`` over the rows of the same ``key`` strictly before
+    each row in ``order`` (0 for a key's first row).
+
+    A running sum per (key, time bucket) plus, per bucket, the total of the
+    key's earlier buckets: the per-bucket totals are a small table, so a
+    key with a huge share of the rows is still spread over its buckets."""
+    asc = [F.col(c).asc_nulls_first() for c in order]
+    rows = df.withColumn("_bucket", F.coalesce(F.floor(F.col(time_col) / bucket_seconds),
+                                               F.lit(_NULL_BUCKET)).cast("long"))
+    within = Window.partitionBy(key, "_bucket").orderBy(*asc).rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0.0)))
+    totals = rows.groupBy(key, "_bucket").agg(F.sum(value).alias("_total"))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0.0)).alias("_offset"))
+    return (rows.join(offsets, [key, "_bucket"])
+            .withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_bucket", "_local", "_offset"))
