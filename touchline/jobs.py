@@ -271,7 +271,7 @@ def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
-    landed = load_landed(spark, folder)
+    landed = load_landed(spark, folder, whole_rows=True)
     return audit.duplicate_landings({"api_responses": landed.api, "fixture_feed": landed.fixtures,
                                      "player_stat_feed": landed.stats})
 
@@ -370,7 +370,7 @@ def staging_csv_roundtrip(spark: SparkSession, folder: str, team_id: int = FOCUS
 
 def raw_feed_export(spark: SparkSession, folder: str) -> DataFrame:
     out = new_run_folder(spark, "raw-feeds")
-    paths = feeds.write_feeds(load_landed(spark, folder), out)
+    paths = feeds.write_feeds(load_landed(spark, folder, whole_rows=True), out)
     return feeds.line_counts(spark, paths)
 
 

@@ -176,3 +176,35 @@ UPDATE_COLUMNS = {
                 if f.name not in MERGE_KEYS[name] and f.name not in ("stat_id", "created_at"))
     for name, schema in WAREHOUSE.items()
 }
+
+# The statistics fields the jobs use. Reading the statistics table with this
+# schema makes Parquet skip the wide leaves (names of teams, photo and logo
+# URLs, flags), which nested pruning cannot do through the exploded arrays.
+STAT_LINES_READ = T.StructType([
+    T.StructField("request_seq", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fixture_id", T.LongType()),
+    T.StructField("stats", T.ArrayType(T.StructType([
+        T.StructField("team", T.StructType([T.StructField("id", T.LongType())])),
+        T.StructField("players", T.ArrayType(T.StructType([
+            T.StructField("player", T.StructType([T.StructField("id", T.LongType()),
+                                                  T.StructField("name", T.StringType())])),
+            T.StructField("statistics", T.ArrayType(T.StructType([
+                T.StructField("games", T.StructType([T.StructField("minutes", T.IntegerType()),
+                                                     T.StructField("position", T.StringType()),
+                                                     T.StructField("rating", T.StringType())])),
+                T.StructField("goals", T.StructType([T.StructField("total", T.IntegerType()),
+                                                     T.StructField("conceded", T.IntegerType()),
+                                                     T.StructField("assists", T.IntegerType()),
+                                                     T.StructField("saves", T.IntegerType())])),
+                T.StructField("shots", T.StructType([T.StructField("total", T.IntegerType()),
+                                                     T.StructField("on", T.IntegerType())])),
+                T.StructField("passes", T.StructType([T.StructField("total", T.IntegerType()),
+                                                      T.StructField("accuracy", T.StringType())])),
+                T.StructField("tackles", T.StructType([T.StructField("total", T.IntegerType())])),
+                T.StructField("cards", T.StructType([T.StructField("yellow", T.IntegerType()),
+                                                     T.StructField("red", T.IntegerType())])),
+            ]))),
+        ]))),
+    ]))),
+])

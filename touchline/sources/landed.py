@@ -13,13 +13,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.schemas import STAT_LINES_READ
+
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(folder, name))
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,11 @@ class Landed:
     stats: DataFrame
 
 
-def load_landed(spark: SparkSession, folder: str) -> Landed:
+def load_landed(spark: SparkSession, folder: str, whole_rows: bool = False) -> Landed:
+    """The landed tables of ``folder``. Unless ``whole_rows`` is set, the
+    statistics table is read with only the fields the jobs use."""
     return Landed(
         api=read_table(spark, folder, "api_responses"),
         fixtures=read_table(spark, folder, "fixture_feed"),
-        stats=read_table(spark, folder, "player_stat_feed"),
+        stats=read_table(spark, folder, "player_stat_feed", None if whole_rows else STAT_LINES_READ),
     )

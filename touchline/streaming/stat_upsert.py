@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans.star import build_player_facts, focus_fixture_ids
-from touchline.schemas import FACT_PLAYER_STAT
+from touchline.schemas import FACT_PLAYER_STAT, STAT_LINES_READ
 from touchline.streaming.state_table import VersionedTable, replace_keys
 
 FACT_SCHEMA = type(FACT_PLAYER_STAT)([f for f in FACT_PLAYER_STAT.fields if f.name != "stat_id"])
@@ -42,9 +42,7 @@ def run_stat_upsert(spark: SparkSession, fixtures: DataFrame, source_dir: str, f
     ids_path = f"{fact_dir}_fixtures"
     ids.write.mode("overwrite").parquet(ids_path)
     ids = spark.read.parquet(ids_path)
-    schema = spark.read.parquet(source_dir if file_pattern is None
-                                else f"{source_dir}/{file_pattern}").schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(STAT_LINES_READ)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
