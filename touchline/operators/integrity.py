@@ -49,10 +49,11 @@ def violations(tables: Mapping[str, DataFrame], keys: Mapping[str, tuple[str, ..
     for child, column, parent, parent_column in foreign_keys:
         if child not in tables or parent not in tables:
             continue
-        refs = tables[child].where(F.col(column).isNotNull()).select(F.col(column).alias("_ref"))
+        # Distinct references first: the anti join then sees each value once.
+        refs = (tables[child].where(F.col(column).isNotNull())
+                .groupBy(F.col(column).alias("_ref")).agg(F.count(F.lit(1)).alias("rows")))
         known = tables[parent].select(F.col(parent_column).alias("_ref"))
-        missing = (refs.join(known, "_ref", "left_anti").groupBy("_ref")
-                   .agg(F.count(F.lit(1)).alias("rows"))
+        missing = (refs.join(known, "_ref", "left_anti")
                    .select(F.col("_ref").cast("string").alias("bad_value"), "rows"))
         parts.append(_shape(missing, child, "foreign_key", column))
     out = parts[0]

@@ -106,8 +106,7 @@ def build_dim_player(api: DataFrame, feed: DataFrame, stats: DataFrame, team_id:
     extra = lines.join(squad.select(*by, "player_id"), [*by, "player_id"], "left_anti")
     extra = first_per_key(extra, [*by, "player_id"],
                           [F.col("request_seq"), F.col("block_index"), F.col("player_index")])
-    extra = extra.select(*by, "player_id", F.lit(team_id).cast("long").alias("team_id"),
-                         F.col("player_name").alias("full_name"), "position")
+    extra = extra.select(*by, "player_id", "team_id", F.col("player_name").alias("full_name"), "position")
     bio = [F.lit(None).cast(f.dataType).alias(f.name) for f in DIM_PLAYER.fields
            if f.name in ("nationality", "birth_date", "height_cm", "weight_kg")]
     return squad.unionByName(extra).select(*by, "player_id", "team_id", "full_name", "position", *bio)
@@ -154,8 +153,7 @@ def build_player_facts(feed: DataFrame, stats: DataFrame, team_id: int, by: Sequ
         F.col("has_stats") & F.col("player_id").isNotNull())
     keeper = is_goalkeeper("position")
     outfield = _first_line_per_player(lines.where(~keeper), by).select(
-        *by, F.col("fixture_id").alias("match_id"), "player_id",
-        F.lit(team_id).cast("long").alias("team_id"),
+        *by, F.col("fixture_id").alias("match_id"), "player_id", "team_id",
         F.col("minutes").alias("minutes_played"),
         zero_if_null("goals").alias("goals"), zero_if_null("assists").alias("assists"),
         zero_if_null("shots_total").alias("shots_total"),
