@@ -19,7 +19,7 @@ def _norm(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
     if isinstance(v, (float, decimal.Decimal)):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
@@ -28,7 +28,24 @@ def _norm(v):
 
 
 def _sorted(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    """Rows sorted by their non-float values (floats are compared with a
+    tolerance afterwards, so they stay out of the sort key)."""
+    norm = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(norm, key=lambda r: repr(tuple(None if isinstance(v, float) else v for v in r)))
+
+
+def _same(a, b):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) or isinstance(v, float):
+                if u is None or v is None or not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9):
+                    if u != v:
+                        return False
+            elif u != v:
+                return False
+    return True
 
 
 @pytest.fixture(scope="module")
@@ -45,4 +62,6 @@ def test_job_matches_its_sql(spark, duck, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
     rel = duck.sql(oracle_queries()[name])
     assert [c.lower() for c in rel.columns] == df.columns
-    assert _sorted(df.collect()) == _sorted(rel.fetchall())
+    got, expected = _sorted(df.collect()), _sorted(rel.fetchall())
+    assert len(got) == len(expected)
+    assert _same(got, expected), next((g, e) for g, e in zip(got, expected) if not _same([g], [e]))
