@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import Window
@@ -65,3 +66,18 @@ def test_first_per_key_is_deterministic_with_ties_broken(spark):
     df = spark.createDataFrame([(1, 2, "b"), (1, 1, "a"), (1, 1, "c"), (2, None, "z")], "k int, o int, v string")
     got = first_per_key(df, ["k"], [F.col("o").asc_nulls_last(), F.col("v")])
     assert sorted((r.k, r.v) for r in got.collect()) == [(1, "a"), (2, "z")]
+
+
+def test_approx_distinct_players_within_tolerance_of_exact(spark, data_dir):
+    from touchline.operators.flatten import explode_player_lines
+    from touchline.plans.players import approx_distinct_players
+    from touchline.plans.snapshots import current_snapshots
+    from touchline.sources.landed import load_landed
+    landed = load_landed(spark, os.path.join(data_dir, "sf0.01"))
+    exact = (explode_player_lines(landed.stats, fields=[]).join(
+                current_snapshots(landed.fixtures).select("fixture_id", "league_id", "season"), "fixture_id")
+             .groupBy("league_id", "season").agg(F.count_distinct("player_id").alias("exact")))
+    got = approx_distinct_players(landed.fixtures, landed.stats).join(exact, ["league_id", "season"], "full")
+    rows = got.collect()
+    within = [r for r in rows if r.players is not None and abs(r.players - r.exact) <= 0.05 * r.exact]
+    assert rows and len(within) >= 0.95 * len(rows)
