@@ -157,3 +157,33 @@ def test_violation_table_reports_length_key_and_null(spark):
     got = {(r.check_name, r.column_name, r.bad_value, r.rows) for r in violations(tables).collect()}
     assert got == {("primary_key", "team_id", "1", 2), ("not_null", "team_name", None, 1),
                    ("length", "league", "x" * 101, 1)}
+
+
+def test_reports_over_the_committed_warehouse_equal_reports_over_the_build(spark):
+    from touchline.plans import reports
+    folder = _folder()
+    g = golden.landed(spark)
+    _refresh(spark, folder, g, T1, "a")
+    stored = warehouse.warehouse_star(spark, folder)
+    built = build_star(g.api, g.fixtures, g.stats, golden.FOCUS)
+    for report in (reports.match_list, reports.team_record):
+        assert sorted(report(stored, golden.FOCUS).collect(), key=repr) == sorted(report(built, golden.FOCUS).collect(), key=repr)
+    assert reports.player_leaderboard(stored).collect() == reports.player_leaderboard(built).collect()
+    warehouse.register_views(spark, folder, prefix="golden_")
+    assert spark.sql("SELECT count(*) AS n FROM golden_fact_match").first().n == 4
+    counts = warehouse.committed_versions(spark, folder).first()["rows"]
+    assert counts["fact_match"] == 4 and counts["fact_gk_stat"] == 3
+
+
+def test_json_array_feed_keeps_order_and_tolerates_missing_files(spark):
+    import json
+    from touchline.sources.feeds import read_feed_array
+    folder = _folder()
+    # Made-up fixtures feed file holding one JSON array, names with accents.
+    with open(os.path.join(folder, "fixtures.json"), "w", encoding="utf-8") as fh:
+        json.dump([{"fixture": {"id": 3, "date": "x"}}, {"fixture": {"id": 1, "date": "Łódź"}}], fh,
+                  ensure_ascii=False)
+    got = read_feed_array(spark, os.path.join(folder, "fixtures.json"), "fixture struct<id: bigint, date: string>")
+    assert [(r.position, r.element.fixture.id, r.element.fixture.date) for r in got.orderBy("position").collect()] == [
+        (0, 3, "x"), (1, 1, "Łódź")]
+    assert read_feed_array(spark, os.path.join(folder, "absent.json"), "a int").count() == 0

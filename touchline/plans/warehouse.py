@@ -18,7 +18,7 @@ import os
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import date_key, utc_week_start
@@ -235,18 +235,20 @@ def refresh(spark: SparkSession, landed: Landed, warehouse_dir: str, team_id: in
 
     merged = merge_into(read_warehouse(spark, warehouse_dir), staged, load_time)
     new_version = version + 1
-    written = {}
+    written, counts = {}, {}
     for name in LOAD_ORDER:
         path = table_path(warehouse_dir, new_version, name)
-        merged[name].write.mode("overwrite").parquet(path)
+        observed = Observation(f"rows_{name}_{new_version}")
+        merged[name].observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        counts[name] = observed.get["rows"]
         written[name] = spark.read.schema(WAREHOUSE[name]).parquet(path)
 
     found = violations(written)
     if fail_on_violation and found.take(1):
         raise IntegrityError(f"version {new_version} of {warehouse_dir} breaks integrity rules")
     marker = spark.createDataFrame(
-        [(new_version, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "version int, run_id string, committed_at timestamp")
+        [(new_version, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), counts)],
+        "version int, run_id string, committed_at timestamp, rows map<string, bigint>")
     marker.coalesce(1).write.mode("overwrite").json(
         os.path.join(warehouse_dir, "_commits", f"v{new_version:06d}"))
     return RefreshOutcome(new_version, run_id, written, found)
@@ -304,3 +306,22 @@ def compare_tables(left: Mapping[str, DataFrame], right: Mapping[str, DataFrame]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def register_views(spark: SparkSession, warehouse_dir: str, prefix: str = "") -> list[str]:
+    """Temporary views of the committed tables, for SQL over the warehouse."""
+    names = []
+    for name, df in read_warehouse(spark, warehouse_dir).items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
+def warehouse_star(spark: SparkSession, warehouse_dir: str) -> Star:
+    """The committed tables in the shape the reports take: the match fact
+    gets its match date back from the date dimension."""
+    t = read_warehouse(spark, warehouse_dir)
+    matches = t["fact_match"].join(F.broadcast(t["dim_date"].select("date_id", "full_date")), "date_id", "left")
+    return Star(dim_team=t["dim_team"], dim_venue=t["dim_venue"], dim_player=t["dim_player"],
+                dim_date=t["dim_date"], fact_match=matches,
+                fact_player_stat=t["fact_player_stat"], fact_gk_stat=t["fact_gk_stat"])
