@@ -164,7 +164,7 @@ def committed_versions(spark: SparkSession, warehouse_dir: str) -> DataFrame | N
     fs, p = _fs(spark, commits)
     if not fs.exists(p):
         return None
-    return (spark.read.schema("version int, run_id string, committed_at timestamp")
+    return (spark.read.schema("version int, run_id string, committed_at timestamp, rows map<string, bigint>")
             .option("recursiveFileLookup", "true").json(commits))
 
 
