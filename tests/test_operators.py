@@ -81,3 +81,12 @@ def test_approx_distinct_players_within_tolerance_of_exact(spark, data_dir):
     rows = got.collect()
     within = [r for r in rows if r.players is not None and abs(r.players - r.exact) <= 0.05 * r.exact]
     assert rows and len(within) >= 0.95 * len(rows)
+
+
+def test_preceding_sum_split_equals_plain(spark):
+    from touchline.operators.lookback import preceding_sum
+    df = _series(spark).withColumn("v", F.coalesce(F.col("v"), F.lit(0)).cast("double"))
+    plain = preceding_sum(df, "k", ["t", "id"], "t", "v", "before", split=False).select("id", "before")
+    for bucket in (7, 300):
+        split = preceding_sum(df, "k", ["t", "id"], "t", "v", "before", bucket_seconds=bucket).select("id", "before")
+        assert sorted(split.collect()) == sorted(plain.collect())

@@ -9,6 +9,7 @@ the feed's defaults (team 77, league 100, season 2024).
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -339,10 +340,12 @@ def load_row_counts(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM)
 
 
 def create_warehouse(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
-                     database: str = "touchline_warehouse") -> DataFrame:
-    """Create the seven catalog tables (idempotent), fill empty ones from a
-    build over the landed tables, and return rows per table."""
+                     database: str | None = None) -> DataFrame:
+    """Create the seven catalog tables (twice, to show creation is
+    idempotent), fill them from a build over the landed tables, and return
+    rows per table. Without ``database`` a new one is made for this run."""
     location = new_run_folder(spark, "catalog")
+    database = database or f"touchline_{os.path.basename(location)}"
     names = catalog.create_warehouse(spark, database, location)
     catalog.create_warehouse(spark, database, location)
     built = warehouse.staged_tables(_star(spark, folder, team_id))

@@ -59,14 +59,19 @@ def trailing_window(df: DataFrame, key: str, order: Sequence[str], time_col: str
 
 
 def preceding_sum(df: DataFrame, key: str, order: Sequence[str], time_col: str, value: str,
-                  out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, split: bool = True) -> DataFrame:
     """Sum of ``value`` over the rows of the same ``key`` strictly before
     each row in ``order`` (0 for a key's first row).
 
-    A running sum per (key, time bucket) plus, per bucket, the total of the
-    key's earlier buckets: the per-bucket totals are a small table, so a
-    key with a huge share of the rows is still spread over its buckets."""
+    With ``split``, a running sum per (key, time bucket) plus, per bucket,
+    the total of the key's earlier buckets: the per-bucket totals are a
+    small table, so a key with a huge share of the rows is still spread
+    over its buckets. Without it, one running sum per key (fewer stages,
+    for inputs whose largest key fits one task)."""
     asc = [F.col(c).asc_nulls_first() for c in order]
+    if not split:
+        whole = Window.partitionBy(key).orderBy(*asc).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.coalesce(F.sum(value).over(whole), F.lit(0.0)))
     rows = df.withColumn("_bucket", F.coalesce(F.floor(F.col(time_col) / bucket_seconds),
                                                F.lit(_NULL_BUCKET)).cast("long"))
     within = Window.partitionBy(key, "_bucket").orderBy(*asc).rowsBetween(Window.unboundedPreceding, -1)

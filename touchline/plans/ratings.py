@@ -32,6 +32,9 @@ from touchline.operators.lookback import preceding_sum
 from touchline.plans.snapshots import current_snapshots
 from touchline.session import new_run_folder
 
+# Above this many matches for one team, per-team running sums are split by
+# time bucket so that the team is spread over several tasks.
+SPLIT_TEAM_ROWS = 2_000_000
 START_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
@@ -53,10 +56,11 @@ def _team_rows(matches: DataFrame) -> DataFrame:
     return matches.select("fixture_id", "kickoff_epoch", F.inline(sides))
 
 
-def _ratings_before(team_rows: DataFrame, deltas: DataFrame) -> DataFrame:
+def _ratings_before(team_rows: DataFrame, deltas: DataFrame, split: bool) -> DataFrame:
     """Home and away ratings before each match under the given changes."""
     signed = team_rows.join(deltas.select("fixture_id", "d"), "fixture_id").withColumn("v", F.col("sign") * F.col("d"))
-    before = preceding_sum(signed, "team_id", ["kickoff_epoch", "fixture_id"], "kickoff_epoch", "v", "gain")
+    before = preceding_sum(signed, "team_id", ["kickoff_epoch", "fixture_id"], "kickoff_epoch", "v", "gain",
+                           split=split)
     return before.groupBy("fixture_id").agg(
         (START_RATING + F.max(F.when(F.col("sign") > 0, F.col("gain")))).alias("home_before"),
         (START_RATING + F.max(F.when(F.col("sign") < 0, F.col("gain")))).alias("away_before"))
@@ -80,9 +84,13 @@ def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, toleran
     _team_rows(matches).write.parquet(team_rows_path)
     team_rows = spark.read.parquet(team_rows_path)
     deltas = matches.select("fixture_id", F.lit(0.0).alias("d"))
-    n = matches.count()
-    for step in range(n + 1):
-        step_out = _changes(matches, _ratings_before(team_rows, deltas), k)
+    sizes = team_rows.groupBy("team_id").count().agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("rows"), F.coalesce(F.max("count"), F.lit(0)).alias("largest")).first()
+    split = sizes["largest"] > SPLIT_TEAM_ROWS
+    # Exact after at most as many passes as there are matches; in practice
+    # the damping of E stops it after a few dozen.
+    for step in range(sizes["rows"] // 2 + 1):
+        step_out = _changes(matches, _ratings_before(team_rows, deltas, split), k)
         moved = Observation(f"elo_step_{step}")
         compared = step_out.join(deltas.select("fixture_id", F.col("d").alias("_old")), "fixture_id").observe(
             moved, F.coalesce(F.max(F.abs(F.col("d") - F.col("_old"))), F.lit(0.0)).alias("moved"))
