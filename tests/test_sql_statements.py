@@ -10,7 +10,7 @@ import os
 import duckdb
 import pytest
 from touchline import jobs
-from touchline.oracles import oracle_queries
+from touchline.plans import sql_statements
 
 TABLES = ("api_responses", "fixture_feed", "player_stat_feed")
 
@@ -57,10 +57,10 @@ def duck(data_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(sql_statements()))
 def test_job_matches_its_sql(spark, duck, data_dir, name):
     df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
-    rel = duck.sql(oracle_queries()[name])
+    rel = duck.sql(sql_statements()[name])
     assert [c.lower() for c in rel.columns] == df.columns
     got, expected = _sorted(df.collect()), _sorted(rel.fetchall())
     assert len(got) == len(expected)
