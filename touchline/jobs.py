@@ -36,98 +36,119 @@ def _star(spark: SparkSession, folder: str, team_id: int) -> star.Star:
 # --- landed calls -----------------------------------------------------------
 
 def unwrap_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every successful call's response array, as JSON text with its call and position."""
     return responses.unwrap_responses(load_landed(spark, folder).api)
 
 
 def api_error_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed or error-reporting calls with their error text, and whether a
+    later call with the same parameters succeeded."""
     return responses.api_error_log(load_landed(spark, folder).api)
 
 
 def api_quota_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, rate-limited calls, error-reporting calls and the lowest reported quota per UTC day."""
     return responses.api_quota_usage(load_landed(spark, folder).api)
 
 
 def team_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's profile and home ground from its latest successful teams call."""
     return snapshots.team_profiles(load_landed(spark, folder).api)
 
 
 def squad_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's roster from its latest successful squad call."""
     return snapshots.squad_rosters(load_landed(spark, folder).api)
 
 
 # --- fixture snapshots and extracts ------------------------------------------
 
 def current_fixtures(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest snapshot of every fixture."""
     return snapshots.current_fixtures(load_landed(spark, folder).fixtures)
 
 
 def focus_fixtures(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
                    league_id: int = FOCUS_LEAGUE, season: int = FOCUS_SEASON) -> DataFrame:
+    """The focus team's current fixtures in one league and season, numbered in feed order."""
     return snapshots.focus_fixtures(load_landed(spark, folder).fixtures, team_id, league_id, season)
 
 
 def latest_finished_matches(spark: SparkSession, folder: str, n: int = STATS_MATCHES) -> DataFrame:
+    """Each team's latest finished matches per league and season, the ones whose statistics are fetched."""
     return snapshots.latest_finished_matches(load_landed(spark, folder).fixtures, n)
 
 
 def focus_match_stats_extract(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
                               league_id: int = FOCUS_LEAGUE, season: int = FOCUS_SEASON,
                               n: int = STATS_MATCHES) -> DataFrame:
+    """Current statistics responses of the focus team's latest finished league matches."""
     landed = load_landed(spark, folder)
     return snapshots.focus_match_stats_extract(landed.fixtures, landed.stats, team_id, league_id,
                                                season, n)
 
 
 def flatten_player_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listed player of every statistics response, with the first statistics entry."""
     return snapshots.flatten_player_lines(load_landed(spark, folder).stats)
 
 
 def team_match_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sides of every current fixture with goals and result from that side."""
     return snapshots.team_match_rows(load_landed(spark, folder).fixtures).select(
         "fixture_id", "side", "team_id", "opponent_id", "league_id", "season", "kickoff_text",
         "status", "goals_for", "goals_against", "result")
 
 
 def kickoff_date_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixtures whose local match date differs from the UTC date of kick-off."""
     return snapshots.kickoff_date_shift(load_landed(spark, folder).fixtures)
 
 
 # --- star tables ---------------------------------------------------------------
 
 def build_dim_team(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Team dimension of the focus team's star schema."""
     landed = load_landed(spark, folder)
     return star.build_dim_team(landed.api, landed.fixtures, team_id)
 
 
 def build_dim_venue(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Venue dimension of the focus team's star schema."""
     landed = load_landed(spark, folder)
     return star.build_dim_venue(landed.api, landed.fixtures, team_id)
 
 
 def build_dim_player(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Player dimension: the focus squad plus players seen only in match statistics."""
     landed = load_landed(spark, folder)
     return star.build_dim_player(landed.api, landed.fixtures, landed.stats, team_id)
 
 
 def build_dim_date(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Date dimension: one row per match date of the focus team."""
     return star.build_dim_date(load_landed(spark, folder).fixtures, team_id)
 
 
 def build_fact_match(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Match fact: every current fixture of the focus team with the result from its side."""
     return star.build_fact_match(load_landed(spark, folder).fixtures, team_id)
 
 
 def build_fact_player_stat(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Outfield fact: the focus team's non-goalkeeper lines from each match's current statistics."""
     landed = load_landed(spark, folder)
     return star.build_fact_player_stat(landed.fixtures, landed.stats, team_id)
 
 
 def build_fact_gk_stat(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Goalkeeper fact: the focus team's goalkeeper lines with saves, goals conceded and clean sheets."""
     landed = load_landed(spark, folder)
     return star.build_fact_gk_stat(landed.fixtures, landed.stats, team_id)
 
 
 def squad_missing_players(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Focus-team players in match statistics who are missing from its current squad."""
     landed = load_landed(spark, folder)
     return star.squad_missing_players(landed.api, landed.fixtures, landed.stats, team_id)
 
@@ -135,128 +156,157 @@ def squad_missing_players(spark: SparkSession, folder: str, team_id: int = FOCUS
 # --- dashboard reports -----------------------------------------------------------
 
 def match_list(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The focus team's matches with teams, score and result, newest first."""
     return reports.match_list(_star(spark, folder, team_id), team_id)
 
 
 def match_history(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
                   season: str | None = None) -> DataFrame:
+    """The match list with a printed score, optionally for one season."""
     return reports.match_history(_star(spark, folder, team_id), team_id, season)
 
 
 def season_list(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Seasons of the focus team's matches, newest first."""
     return reports.season_list(_star(spark, folder, team_id), team_id)
 
 
 def team_record(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The focus team's played, won, drawn, lost, win rate and goals per season and overall."""
     return reports.team_record(_star(spark, folder, team_id), team_id)
 
 
 def result_distribution(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Played matches per outcome label, most frequent first."""
     return reports.result_distribution(_star(spark, folder, team_id), team_id)
 
 
 def goal_trend(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Goals for and against per played match, oldest first."""
     return reports.goal_trend(_star(spark, folder, team_id), team_id)
 
 
 def goal_trend_long(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The goal trend in long form, one row per match and series."""
     return reports.goal_trend_long(_star(spark, folder, team_id), team_id)
 
 
 def player_leaderboard(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Outfield leaderboard by player name and position."""
     return reports.player_leaderboard(_star(spark, folder, team_id))
 
 
 def goalkeeper_leaderboard(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Goalkeeper leaderboard by name."""
     return reports.goalkeeper_leaderboard(_star(spark, folder, team_id))
 
 
 def top_scorers(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The ten leading scorers of the outfield leaderboard."""
     return reports.top_scorers(_star(spark, folder, team_id))
 
 
 def top_assists(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The ten leading providers of assists of the outfield leaderboard."""
     return reports.top_assists(_star(spark, folder, team_id))
 
 
 def goalkeeper_totals(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Clean sheets, saves and goals conceded over all goalkeepers."""
     return reports.goalkeeper_totals(_star(spark, folder, team_id))
 
 
 def goalkeeper_comparison_long(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Saves and clean sheets per goalkeeper in long form."""
     return reports.goalkeeper_comparison_long(_star(spark, folder, team_id))
 
 
 # --- league tables ---------------------------------------------------------------
 
 def all_team_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's record per competition and season."""
     return league.all_team_records(load_landed(spark, folder).fixtures)
 
 
 def league_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """League tables with points, goal difference and rank."""
     return league.league_standings(load_landed(spark, folder).fixtures)
 
 
 def home_away_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's record split into home and away matches per season."""
     return league.home_away_split(load_landed(spark, folder).fixtures)
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time record of every pair of teams that met."""
     return league.head_to_head(load_landed(spark, folder).fixtures)
 
 
 def team_form_last5(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's latest five results as a form string."""
     return league.team_form_last5(load_landed(spark, folder).fixtures)
 
 
 def rolling_goal_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Per team and played match, mean goals over that match and the four before it."""
     return league.rolling_goal_average(load_landed(spark, folder).fixtures)
 
 
 def referee_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches and goals per referee over finished matches."""
     return league.referee_summary(load_landed(spark, folder).fixtures)
 
 
 def venue_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches and home teams per venue id, missing and zero ids included."""
     return league.venue_usage(load_landed(spark, folder).fixtures)
 
 
 # --- players -----------------------------------------------------------------------
 
 def player_season_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's season totals per team from each match's current statistics."""
     landed = load_landed(spark, folder)
     return players.player_season_totals(landed.fixtures, landed.stats)
 
 
 def player_per90(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals and assists per 90 minutes for players with enough minutes."""
     landed = load_landed(spark, folder)
     return players.player_per90(landed.fixtures, landed.stats)
 
 
 def discipline_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards per team and season."""
     landed = load_landed(spark, folder)
     return players.discipline_report(landed.fixtures, landed.stats)
 
 
 def goalkeeper_save_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """Save percentage of every goalkeeper."""
     return players.goalkeeper_save_pct(load_landed(spark, folder).stats)
 
 
 def rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of match ratings per position code."""
     return players.rating_quantiles(load_landed(spark, folder).stats)
 
 
 def approx_distinct_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct players per competition and season."""
     landed = load_landed(spark, folder)
     return players.approx_distinct_players(landed.fixtures, landed.stats)
 
 
 def stats_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of finished matches per competition and season with player statistics."""
     landed = load_landed(spark, folder)
     return players.stats_coverage(landed.fixtures, landed.stats)
 
 
 def score_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished matches whose score disagrees with the goals credited to players."""
     landed = load_landed(spark, folder)
     return players.score_consistency_check(landed.fixtures, landed.stats)
 
@@ -264,28 +314,34 @@ def score_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 # --- data quality ----------------------------------------------------------------------
 
 def fixture_snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How each fixture's snapshots evolved: count, first and last fetch and status, score changes."""
     return audit.fixture_snapshot_history(load_landed(spark, folder).fixtures)
 
 
 def late_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Fixtures whose score or status changed after they were first reported finished."""
     return audit.late_corrections(load_landed(spark, folder).fixtures)
 
 
 def duplicate_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows landed more than once in each landed table."""
     landed = load_landed(spark, folder, whole_rows=True)
     return audit.duplicate_landings({"api_responses": landed.api, "fixture_feed": landed.fixtures,
                                      "player_stat_feed": landed.stats})
 
 
 def namesake_players(spark: SparkSession, folder: str) -> DataFrame:
+    """Squad names shared by more than one player id."""
     return audit.namesake_players(load_landed(spark, folder).api)
 
 
 def player_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Players listed in the squads of more than one team."""
     return audit.player_transfers(load_landed(spark, folder).api)
 
 
 def position_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics lines whose position code disagrees with the player's squad position."""
     landed = load_landed(spark, folder)
     return audit.position_mismatch(landed.api, landed.stats)
 
@@ -304,38 +360,47 @@ def _replayed(spark: SparkSession, folder: str, team_id: int) -> dict[str, DataF
 
 
 def upsert_dim_team(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The team dimension after loading every weekly batch in order (upsert on team id)."""
     return _write_new(spark, _replayed(spark, folder, team_id)["dim_team"], "dim_team")
 
 
 def upsert_dim_venue(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The venue dimension after loading every weekly batch in order (upsert on venue id)."""
     return _write_new(spark, _replayed(spark, folder, team_id)["dim_venue"], "dim_venue")
 
 
 def upsert_dim_player(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The player dimension after loading every weekly batch in order (upsert on player id)."""
     return _write_new(spark, _replayed(spark, folder, team_id)["dim_player"], "dim_player")
 
 
 def insert_dim_date(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The date dimension after loading every weekly batch in order (stored dates never change)."""
     return _write_new(spark, _replayed(spark, folder, team_id)["dim_date"], "dim_date")
 
 
 def upsert_fact_match(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The match fact after loading every weekly batch in order, with date keys and insert times."""
     return _write_new(spark, _replayed(spark, folder, team_id)["fact_match"], "fact_match")
 
 
 def upsert_fact_player_stat(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The outfield fact after loading every weekly batch in order."""
     return _write_new(spark, _replayed(spark, folder, team_id)["fact_player_stat"], "fact_player_stat")
 
 
 def upsert_fact_gk_stat(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """The goalkeeper fact after loading every weekly batch in order."""
     return _write_new(spark, _replayed(spark, folder, team_id)["fact_gk_stat"], "fact_gk_stat")
 
 
 def warehouse_integrity_check(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Key, not-null, length and foreign-key violations in the seven built tables."""
     return warehouse.integrity_report(_star(spark, folder, team_id))
 
 
 def load_row_counts(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Rows of each table a refresh into an empty warehouse writes."""
     return warehouse.row_counts(_star(spark, folder, team_id))
 
 
@@ -372,6 +437,7 @@ def staging_csv_roundtrip(spark: SparkSession, folder: str, team_id: int = FOCUS
 
 
 def raw_feed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four raw feeds as JSON Lines and return the lines written per feed."""
     out = new_run_folder(spark, "raw-feeds")
     paths = feeds.write_feeds(load_landed(spark, folder, whole_rows=True), out)
     return feeds.line_counts(spark, paths)
@@ -445,8 +511,10 @@ def stream_stat_upsert(spark: SparkSession, folder: str, team_id: int = FOCUS_TE
 # --- ratings and models -------------------------------------------------------------
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's Elo rating after its last finished match."""
     return ratings.elo_ratings(spark, load_landed(spark, folder).fixtures)
 
 
 def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out evaluation of a home-win, draw, away-win model on prior ratings and form."""
     return model.match_outcome_model(spark, load_landed(spark, folder).fixtures)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import FINAL_STATUSES, FINISHED_STATUSES, percentage
-from touchline.operators.latest import top_per_key
+from touchline.operators.latest import number_within, top_per_key
 from touchline.operators.lookback import trailing_window
 from touchline.plans.snapshots import current_snapshots, team_match_rows
 
@@ -40,10 +40,9 @@ def league_standings(feed: DataFrame) -> DataFrame:
     table = (rows.groupBy("league_id", "season", "team_id").agg(*_counts(F.lit(True)))
              .withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
              .withColumn("points", F.col("wins") * 3 + F.col("draws")))
-    ranked = top_per_key(table, ["league_id", "season"],
+    return number_within(table, ["league_id", "season"],
                          [F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(),
-                          F.col("team_id").asc()], n=2 ** 31 - 1)
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+                          F.col("team_id").asc()], "rank")
 
 
 def home_away_split(feed: DataFrame) -> DataFrame:

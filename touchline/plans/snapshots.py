@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import match_date, outcome
 from touchline.operators.dedup import drop_exact_copies
 from touchline.operators.flatten import explode_player_lines, unpivot_sides
-from touchline.operators.latest import first_per_key, rows_of_latest, top_per_key
+from touchline.operators.latest import first_per_key, number_within, rows_of_latest, top_per_key
 from touchline.sources.responses import squad_elements, team_elements
 
 
@@ -94,8 +94,9 @@ def focus_fixtures(feed: DataFrame, team_id: int, league_id: int, season: int) -
     feed order (request_seq, position) from 1."""
     cur = (current_snapshots(feed, team_id=team_id)
            .where((F.col("league_id") == league_id) & (F.col("season") == season)))
-    numbered = top_per_key(cur.withColumn("_all", F.lit(0)), ["_all"],
-                           [F.col("request_seq"), F.col("position")], n=2 ** 31 - 1, rank_col="ordinal")
+    # One team's fixtures in one competition and season: a bounded set, numbered in one task.
+    numbered = number_within(cur.withColumn("_all", F.lit(0)), ["_all"],
+                             [F.col("request_seq"), F.col("position")], "ordinal")
     return numbered.select("fixture_id", "kickoff_text", "status", "round", "home_team_id",
                            "away_team_id", "home_goals", "away_goals",
                            F.col("ordinal").cast("int"))
