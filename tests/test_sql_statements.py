@@ -48,19 +48,20 @@ def _same(a, b):
     return True
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
+def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, 'sf0.01', t)}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
     return con
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(sql_statements()))
-def test_job_matches_its_sql(spark, duck, data_dir, name):
-    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
-    rel = duck.sql(sql_statements()[name])
+def test_job_matches_its_sql(spark, data_dir, name, scale):
+    folder = os.path.join(data_dir, scale)
+    df = getattr(jobs, name)(spark, folder)
+    rel = _duck(folder).sql(sql_statements()[name])
     assert [c.lower() for c in rel.columns] == df.columns
     got, expected = _sorted(df.collect()), _sorted(rel.fetchall())
     assert len(got) == len(expected)
