@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import decimal_mean, percentage, result_label, score_label, side_goals
-from touchline.plans.star import Star
+from touchline.plans.star import StarTables
 
 
-def focus_matches(star: Star, team_id: int) -> DataFrame:
+def focus_matches(star: StarTables, team_id: int) -> DataFrame:
     """Match fact rows whose date and both teams are in the dimensions,
     with team names, the season, and goals seen from the focus team."""
     dates = star.dim_date.select("full_date", "season")
@@ -35,14 +35,14 @@ def newest_first() -> list[F.Column]:
     return [F.col("full_date").desc(), F.col("match_id").asc()]
 
 
-def match_list(star: Star, team_id: int) -> DataFrame:
+def match_list(star: StarTables, team_id: int) -> DataFrame:
     return (focus_matches(star, team_id)
             .select("match_id", "full_date", "season", "competition", "home_team", "away_team",
                     "home_goals", "away_goals", "result")
             .orderBy(*newest_first()))
 
 
-def match_history(star: Star, team_id: int, season: str | None = None) -> DataFrame:
+def match_history(star: StarTables, team_id: int, season: str | None = None) -> DataFrame:
     """Match list with a printed score, optionally for one season."""
     rows = focus_matches(star, team_id)
     if season is not None:
@@ -52,7 +52,7 @@ def match_history(star: Star, team_id: int, season: str | None = None) -> DataFr
             .orderBy(*newest_first()))
 
 
-def season_list(star: Star, team_id: int) -> DataFrame:
+def season_list(star: StarTables, team_id: int) -> DataFrame:
     return (focus_matches(star, team_id).select("season").where(F.col("season").isNotNull())
             .distinct().orderBy(F.col("season").desc()))
 
@@ -69,7 +69,7 @@ def _record_aggs(played: F.Column, result: str = "result", gf: str = "goals_for"
             F.coalesce(F.sum(F.when(played, F.col(ga))), F.lit(0)).cast("bigint").alias("goals_against")]
 
 
-def team_record(star: Star, team_id: int) -> DataFrame:
+def team_record(star: StarTables, team_id: int) -> DataFrame:
     """Played, won, drawn, lost, win rate and goals per season, plus one
     row with season NULL over all matches (present even when there are no
     matches). A played match is one with a result, whatever its status."""
@@ -80,25 +80,25 @@ def team_record(star: Star, team_id: int) -> DataFrame:
     return per_season.unionByName(overall)
 
 
-def result_distribution(star: Star, team_id: int, labels: dict[str, str] | None = None) -> DataFrame:
+def result_distribution(star: StarTables, team_id: int, labels: dict[str, str] | None = None) -> DataFrame:
     played = focus_matches(star, team_id).where(F.col("result").isNotNull())
     return (played.groupBy(result_label("result", labels).alias("label"))
             .agg(F.count(F.lit(1)).alias("matches"))
             .orderBy(F.col("matches").desc(), F.col("label")))
 
 
-def goal_trend(star: Star, team_id: int) -> DataFrame:
+def goal_trend(star: StarTables, team_id: int) -> DataFrame:
     played = focus_matches(star, team_id).where(F.col("result").isNotNull())
     return (played.select("match_id", "full_date", "goals_for", "goals_against")
             .orderBy("full_date", "match_id"))
 
 
-def goal_trend_long(star: Star, team_id: int) -> DataFrame:
+def goal_trend_long(star: StarTables, team_id: int) -> DataFrame:
     trend = goal_trend(star, team_id)
     return trend.unpivot(["match_id", "full_date"], ["goals_for", "goals_against"], "variable", "value")
 
 
-def player_leaderboard(star: Star) -> DataFrame:
+def player_leaderboard(star: StarTables) -> DataFrame:
     """Outfield leaderboard by player name and position as stored; namesakes
     merge, so the match count is distinct."""
     lines = star.fact_player_stat.join(star.dim_player.select("player_id", "full_name", "position"),
@@ -116,7 +116,7 @@ def player_leaderboard(star: Star) -> DataFrame:
                          F.col("position").asc_nulls_first())
 
 
-def goalkeeper_leaderboard(star: Star) -> DataFrame:
+def goalkeeper_leaderboard(star: StarTables) -> DataFrame:
     lines = star.fact_gk_stat.join(star.dim_player.select("player_id", "full_name"), "player_id")
     board = lines.groupBy("full_name").agg(
         F.count_distinct("match_id").alias("matches_played"),
@@ -136,15 +136,15 @@ def _top(board: DataFrame, first: str, second: str, n: int) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "full_name", "position", first, second).orderBy("rank")
 
 
-def top_scorers(star: Star, n: int = 10) -> DataFrame:
+def top_scorers(star: StarTables, n: int = 10) -> DataFrame:
     return _top(player_leaderboard(star), "goals", "assists", n)
 
 
-def top_assists(star: Star, n: int = 10) -> DataFrame:
+def top_assists(star: StarTables, n: int = 10) -> DataFrame:
     return _top(player_leaderboard(star), "assists", "goals", n)
 
 
-def goalkeeper_totals(star: Star) -> DataFrame:
+def goalkeeper_totals(star: StarTables) -> DataFrame:
     board = goalkeeper_leaderboard(star)
     return board.agg(
         F.coalesce(F.sum("clean_sheets"), F.lit(0)).cast("bigint").alias("clean_sheets"),
@@ -152,6 +152,6 @@ def goalkeeper_totals(star: Star) -> DataFrame:
         F.coalesce(F.sum("goals_conceded"), F.lit(0)).cast("bigint").alias("goals_conceded"))
 
 
-def goalkeeper_comparison_long(star: Star) -> DataFrame:
+def goalkeeper_comparison_long(star: StarTables) -> DataFrame:
     board = goalkeeper_leaderboard(star).select("full_name", "total_saves", "clean_sheets")
     return board.unpivot(["full_name"], ["total_saves", "clean_sheets"], "variable", "value")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +49,48 @@ def _fixture_sides(cur: DataFrame, by: Sequence[str]) -> DataFrame:
     return cur.select(*by, "request_seq", "position", F.inline(sides))
 
 
-def build_dim_team(api: DataFrame, feed: DataFrame, team_id: int, by: Sequence[str] = (),
-                   league: str = DEFAULT_LEAGUE_NAME) -> DataFrame:
-    """Team dimension: the focus team's latest profile, then every team of
-    its current fixtures in feed order, home before away."""
-    profile = latest_team_profiles(api, by, team_id).select(
+class FocusInputs:
+    """The landed tables of one focus team, with the pieces several star
+    tables share (current snapshots of the team's fixtures, the team's
+    current statistics lines, its latest profile and squad) built once."""
+
+    def __init__(self, api: DataFrame | None, feed: DataFrame, stats: DataFrame | None, team_id: int,
+                 by: Sequence[str] = (), fixture_ids: DataFrame | None = None):
+        self.api, self.feed, self.stats, self.team_id, self.by = api, feed, stats, team_id, list(by)
+        self._fixture_ids = fixture_ids
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return current_snapshots(self.feed, self.by, self.team_id)
+
+    @cached_property
+    def fixture_ids(self) -> DataFrame:
+        if self._fixture_ids is not None:
+            return self._fixture_ids
+        return self.snapshots.select(*self.by, "fixture_id")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The team's lines from the current statistics of its fixtures."""
+        lines = stat_lines(self.stats, self.by, fixture_ids=self.fixture_ids, fields=STAT_FIELDS)
+        return lines.where(F.col("team_id") == self.team_id)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return latest_team_profiles(self.api, self.by, self.team_id)
+
+    @cached_property
+    def squad(self) -> DataFrame:
+        return current_squads(self.api, self.by, self.team_id)
+
+
+def dim_team_of(src: FocusInputs, league: str = DEFAULT_LEAGUE_NAME) -> DataFrame:
+    by = src.by
+    profile = src.profile.select(
         *by, "team_id", F.col("team.name").alias("team_name"), F.col("team.logo").alias("logo_url"),
         F.col("team.founded").alias("founded_year"), *_ordinals(0, F.lit(0).cast("long"),
                                                                    F.lit(0).cast("long")))
-    sides = _fixture_sides(current_snapshots(feed, by, team_id), by)
+    sides = _fixture_sides(src.snapshots, by)
     fixtures = sides.where(F.col("team_id").isNotNull()).select(
         *by, "team_id", "team_name", "logo_url", F.lit(None).cast("int").alias("founded_year"),
         *_ordinals(1, side=F.col("_side")))
@@ -65,44 +99,24 @@ def build_dim_team(api: DataFrame, feed: DataFrame, team_id: int, by: Sequence[s
                          "founded_year", "logo_url")
 
 
-def build_dim_venue(api: DataFrame, feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> DataFrame:
-    """Venue dimension: the focus team's home ground from its latest
-    profile, then the venues of its current fixtures in feed order."""
+def dim_venue_of(src: FocusInputs) -> DataFrame:
+    by = src.by
     valid = F.col("venue_id").isNotNull() & (F.col("venue_id") != 0)
-    profile = latest_team_profiles(api, by, team_id).select(
+    profile = src.profile.select(
         *by, F.col("venue.id").alias("venue_id"), F.col("venue.name").alias("venue_name"),
         F.col("venue.city").alias("city"), F.col("venue.capacity").alias("capacity"),
         *_ordinals(0, F.lit(0).cast("long"), F.lit(0).cast("long"))).where(valid)
-    fixtures = current_snapshots(feed, by, team_id).select(
+    fixtures = src.snapshots.select(
         *by, "venue_id", "venue_name", F.col("venue_city").alias("city"),
         F.lit(None).cast("int").alias("capacity"), *_ordinals(1)).where(valid)
     picked = first_per_key(profile.unionByName(fixtures), [*by, "venue_id"], first_appearance())
     return picked.select(*by, "venue_id", "venue_name", "city", "capacity")
 
 
-def focus_fixture_ids(feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> DataFrame:
-    return current_snapshots(feed, by, team_id).select(*by, "fixture_id")
-
-
-def focus_lines(feed: DataFrame, stats: DataFrame, team_id: int, by: Sequence[str] = (),
-                fields: Sequence[str] | None = None, fixture_ids: DataFrame | None = None) -> DataFrame:
-    """The focus team's player lines from the current statistics of each
-    fixture whose current snapshot has the team on a side (``fixture_ids``
-    when already known)."""
-    if fixture_ids is None:
-        fixture_ids = focus_fixture_ids(feed, team_id, by)
-    lines = stat_lines(stats, by, fixture_ids=fixture_ids, fields=fields)
-    return lines.where(F.col("team_id") == team_id)
-
-
-def build_dim_player(api: DataFrame, feed: DataFrame, stats: DataFrame, team_id: int,
-                     by: Sequence[str] = ()) -> DataFrame:
-    """Player dimension: the focus squad, plus the team's players seen only
-    in match statistics (first line by feed order wins)."""
-    squad = current_squads(api, by, team_id).select(
-        *by, "player_id", "team_id", F.col("name").alias("full_name"), "position")
-    lines = focus_lines(feed, stats, team_id, by, fields=["position"]).where(
-        F.col("player_id").isNotNull())
+def dim_player_of(src: FocusInputs) -> DataFrame:
+    by = src.by
+    squad = src.squad.select(*by, "player_id", "team_id", F.col("name").alias("full_name"), "position")
+    lines = src.lines.where(F.col("player_id").isNotNull())
     extra = lines.join(squad.select(*by, "player_id"), [*by, "player_id"], "left_anti")
     extra = first_per_key(extra, [*by, "player_id"],
                           [F.col("request_seq"), F.col("block_index"), F.col("player_index")])
@@ -112,10 +126,9 @@ def build_dim_player(api: DataFrame, feed: DataFrame, stats: DataFrame, team_id:
     return squad.unionByName(extra).select(*by, "player_id", "team_id", "full_name", "position", *bio)
 
 
-def build_dim_date(feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> DataFrame:
-    """Date dimension: one row per match date of the focus team; season and
-    matchweek come from the first fixture of that date in feed order."""
-    cur = current_snapshots(feed, by, team_id).withColumn("full_date", match_date("kickoff_text"))
+def dim_date_of(src: FocusInputs) -> DataFrame:
+    by = src.by
+    cur = src.snapshots.withColumn("full_date", match_date("kickoff_text"))
     first = first_per_key(cur, [*by, "full_date"], [F.col("request_seq"), F.col("position")])
     return first.select(
         *by, date_key("full_date").alias("date_id"), "full_date",
@@ -124,13 +137,10 @@ def build_dim_date(feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> Dat
         F.month("full_date").cast("int").alias("month"), F.year("full_date").cast("int").alias("year"))
 
 
-def build_fact_match(feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> DataFrame:
-    """Match fact: every current fixture of the focus team, played or not,
-    with the result from the focus team's view whatever the status."""
-    cur = current_snapshots(feed, by, team_id)
-    goals_for, goals_against = side_goals(F.col("home_team_id") == team_id, "home_goals", "away_goals")
-    return cur.select(
-        *by, F.col("fixture_id").alias("match_id"), match_date("kickoff_text").alias("full_date"),
+def fact_match_of(src: FocusInputs) -> DataFrame:
+    goals_for, goals_against = side_goals(F.col("home_team_id") == src.team_id, "home_goals", "away_goals")
+    return src.snapshots.select(
+        *src.by, F.col("fixture_id").alias("match_id"), match_date("kickoff_text").alias("full_date"),
         "venue_id", "home_team_id", "away_team_id", F.col("league_name").alias("competition"),
         "home_goals", "away_goals", outcome(goals_for, goals_against).alias("result"),
         F.lit(None).cast("decimal(5,2)").alias("possession_pct"), "status")
@@ -146,11 +156,10 @@ def _first_line_per_player(lines: DataFrame, by: Sequence[str]) -> DataFrame:
                          [F.col("block_index"), F.col("player_index")])
 
 
-def build_player_facts(feed: DataFrame, stats: DataFrame, team_id: int, by: Sequence[str] = (),
-                       fixture_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def player_facts_of(src: FocusInputs) -> tuple[DataFrame, DataFrame]:
     """Outfield and goalkeeper facts from one pass over the focus lines."""
-    lines = focus_lines(feed, stats, team_id, by, STAT_FIELDS, fixture_ids).where(
-        F.col("has_stats") & F.col("player_id").isNotNull())
+    by = src.by
+    lines = src.lines.where(F.col("has_stats") & F.col("player_id").isNotNull())
     keeper = is_goalkeeper("position")
     outfield = _first_line_per_player(lines.where(~keeper), by).select(
         *by, F.col("fixture_id").alias("match_id"), "player_id", "team_id",
@@ -171,6 +180,50 @@ def build_player_facts(feed: DataFrame, stats: DataFrame, team_id: int, by: Sequ
     return outfield, goalkeepers
 
 
+# --- the builders on landed tables ---------------------------------------------------
+
+def build_dim_team(api: DataFrame, feed: DataFrame, team_id: int, by: Sequence[str] = (),
+                   league: str = DEFAULT_LEAGUE_NAME) -> DataFrame:
+    """Team dimension: the focus team's latest profile, then every team of
+    its current fixtures in feed order, home before away."""
+    return dim_team_of(FocusInputs(api, feed, None, team_id, by), league)
+
+
+def build_dim_venue(api: DataFrame, feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> DataFrame:
+    """Venue dimension: the focus team's home ground from its latest
+    profile, then the venues of its current fixtures in feed order."""
+    return dim_venue_of(FocusInputs(api, feed, None, team_id, by))
+
+
+def focus_fixture_ids(feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> DataFrame:
+    return FocusInputs(None, feed, None, team_id, by).fixture_ids
+
+
+def build_dim_player(api: DataFrame, feed: DataFrame, stats: DataFrame, team_id: int,
+                     by: Sequence[str] = ()) -> DataFrame:
+    """Player dimension: the focus squad, plus the team's players seen only
+    in match statistics (first line by feed order wins)."""
+    return dim_player_of(FocusInputs(api, feed, stats, team_id, by))
+
+
+def build_dim_date(feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> DataFrame:
+    """Date dimension: one row per match date of the focus team; season and
+    matchweek come from the first fixture of that date in feed order."""
+    return dim_date_of(FocusInputs(None, feed, None, team_id, by))
+
+
+def build_fact_match(feed: DataFrame, team_id: int, by: Sequence[str] = ()) -> DataFrame:
+    """Match fact: every current fixture of the focus team, played or not,
+    with the result from the focus team's view whatever the status."""
+    return fact_match_of(FocusInputs(None, feed, None, team_id, by))
+
+
+def build_player_facts(feed: DataFrame, stats: DataFrame, team_id: int, by: Sequence[str] = (),
+                       fixture_ids: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Outfield and goalkeeper facts (``fixture_ids`` when already known)."""
+    return player_facts_of(FocusInputs(None, feed, stats, team_id, by, fixture_ids))
+
+
 def build_fact_player_stat(feed: DataFrame, stats: DataFrame, team_id: int,
                            by: Sequence[str] = ()) -> DataFrame:
     return build_player_facts(feed, stats, team_id, by)[0]
@@ -181,6 +234,9 @@ def build_fact_gk_stat(feed: DataFrame, stats: DataFrame, team_id: int,
     return build_player_facts(feed, stats, team_id, by)[1]
 
 
+TABLES = ("dim_team", "dim_venue", "dim_player", "dim_date", "fact_match", "fact_player_stat", "fact_gk_stat")
+
+
 @dataclass(frozen=True)
 class Star:
     """The seven staged star tables of one focus team."""
@@ -194,31 +250,66 @@ class Star:
     fact_gk_stat: DataFrame
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in (
-            "dim_team", "dim_venue", "dim_player", "dim_date",
-            "fact_match", "fact_player_stat", "fact_gk_stat")}
+        return {name: getattr(self, name) for name in TABLES}
+
+
+class LazyStar:
+    """The star tables of one focus team, each built on first use from
+    shared inputs, so a report pays only for the tables it reads."""
+
+    def __init__(self, src: FocusInputs):
+        self.src = src
+
+    @cached_property
+    def dim_team(self) -> DataFrame:
+        return dim_team_of(self.src)
+
+    @cached_property
+    def dim_venue(self) -> DataFrame:
+        return dim_venue_of(self.src)
+
+    @cached_property
+    def dim_player(self) -> DataFrame:
+        return dim_player_of(self.src)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return dim_date_of(self.src)
+
+    @cached_property
+    def fact_match(self) -> DataFrame:
+        return fact_match_of(self.src)
+
+    @cached_property
+    def _player_facts(self) -> tuple[DataFrame, DataFrame]:
+        return player_facts_of(self.src)
+
+    @property
+    def fact_player_stat(self) -> DataFrame:
+        return self._player_facts[0]
+
+    @property
+    def fact_gk_stat(self) -> DataFrame:
+        return self._player_facts[1]
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in TABLES}
+
+
+StarTables = Star | LazyStar
 
 
 def build_star(api: DataFrame, feed: DataFrame, stats: DataFrame, team_id: int,
-               by: Sequence[str] = ()) -> Star:
-    outfield, goalkeepers = build_player_facts(feed, stats, team_id, by)
-    return Star(
-        dim_team=build_dim_team(api, feed, team_id, by),
-        dim_venue=build_dim_venue(api, feed, team_id, by),
-        dim_player=build_dim_player(api, feed, stats, team_id, by),
-        dim_date=build_dim_date(feed, team_id, by),
-        fact_match=build_fact_match(feed, team_id, by),
-        fact_player_stat=outfield,
-        fact_gk_stat=goalkeepers,
-    )
+               by: Sequence[str] = ()) -> LazyStar:
+    return LazyStar(FocusInputs(api, feed, stats, team_id, by))
 
 
 def squad_missing_players(api: DataFrame, feed: DataFrame, stats: DataFrame, team_id: int) -> DataFrame:
     """Players in the focus team's current match statistics who are not in
     its current squad, with the number of fixtures they are listed in."""
-    squad = current_squads(api, team_id=team_id).select("player_id")
-    lines = focus_lines(feed, stats, team_id, fields=[]).where(F.col("player_id").isNotNull())
-    missing = lines.join(squad, "player_id", "left_anti")
+    src = FocusInputs(api, feed, stats, team_id)
+    lines = src.lines.where(F.col("player_id").isNotNull())
+    missing = lines.join(src.squad.select("player_id"), "player_id", "left_anti")
     ordered = F.struct("request_seq", "block_index", "player_index")
     return missing.groupBy("player_id").agg(
         F.min_by("player_name", ordered).alias("name"),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import date_key, utc_week_start
 from touchline.operators.integrity import violations
 from touchline.operators.merge import insert_absent, replay_batches, upsert
-from touchline.plans.star import Star, build_star
+from touchline.plans.star import Star, StarTables, build_star
 from touchline.schemas import LOAD_ORDER, MERGE_KEYS, UPDATE_COLUMNS, WAREHOUSE
 from touchline.sources.landed import Landed
 
@@ -113,7 +113,7 @@ def replay_history(landed: Landed, team_id: int) -> dict[str, DataFrame]:
 
 # --- one refresh --------------------------------------------------------------------
 
-def staged_tables(star: Star) -> dict[str, DataFrame]:
+def staged_tables(star: StarTables) -> dict[str, DataFrame]:
     """The star tables as staged for loading (the match fact keeps its date
     and status until the date keys are looked up)."""
     return {
@@ -269,7 +269,7 @@ def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def row_counts(star: Star) -> DataFrame:
+def row_counts(star: StarTables) -> DataFrame:
     """Rows of each built table, which a refresh into empty tables writes."""
     return row_counts_of(star.tables())
 
@@ -283,7 +283,7 @@ def row_counts_of(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def integrity_report(star: Star) -> DataFrame:
+def integrity_report(star: StarTables) -> DataFrame:
     """Violations in the seven built tables, with date keys on the match fact."""
     tables = star.tables()
     tables["fact_match"] = tables["fact_match"].withColumn("date_id", date_key("full_date"))
