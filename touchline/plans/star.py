@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import (
@@ -25,6 +27,7 @@ from touchline.functions.expressions import (
 from touchline.operators.latest import first_per_key
 from touchline.plans.snapshots import current_snapshots, current_squads, latest_team_profiles, stat_lines
 from touchline.schemas import DIM_PLAYER
+from touchline.sources.files import is_complete
 
 def first_appearance() -> list[F.Column]:
     """Preferred source first, then feed order: call, position, side."""
@@ -83,6 +86,19 @@ class FocusInputs:
     def squad(self) -> DataFrame:
         return current_squads(self.api, self.by, self.team_id)
 
+    SHARED = ("snapshots", "lines", "profile", "squad")
+
+    def materialize(self, spark: SparkSession, folder: str) -> FocusInputs:
+        """Write the shared pieces under ``folder`` once and read them back,
+        so the tables built from them do not recompute them; pieces already
+        written by an earlier, stopped run are reused."""
+        for name in self.SHARED:
+            path = os.path.join(folder, name)
+            if not is_complete(spark, path):
+                getattr(self, name).write.mode("overwrite").parquet(path)
+            self.__dict__[name] = spark.read.parquet(path)
+        return self
+
 
 def dim_team_of(src: FocusInputs, league: str = DEFAULT_LEAGUE_NAME) -> DataFrame:
     by = src.by

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import date_key, utc_week_start
 from touchline.operators.integrity import violations
 from touchline.operators.merge import insert_absent, replay_batches, upsert
-from touchline.plans.star import Star, StarTables, build_star
+from touchline.plans.star import FocusInputs, LazyStar, Star, StarTables, build_star
 from touchline.schemas import LOAD_ORDER, MERGE_KEYS, UPDATE_COLUMNS, WAREHOUSE
+from touchline.sources.files import is_complete, path_exists
 from touchline.sources.landed import Landed
 
 LOAD_WEEK = "load_week"
@@ -147,22 +148,9 @@ def merge_into(current: Mapping[str, DataFrame], staged: Mapping[str, DataFrame]
     return out
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    fs, p = _fs(spark, os.path.join(path, "_SUCCESS"))
-    return bool(fs.exists(p))
-
-
 def committed_versions(spark: SparkSession, warehouse_dir: str) -> DataFrame | None:
     commits = os.path.join(warehouse_dir, "_commits")
-    fs, p = _fs(spark, commits)
-    if not fs.exists(p):
+    if not path_exists(spark, commits):
         return None
     return (spark.read.schema("version int, run_id string, committed_at timestamp, rows map<string, bigint>")
             .option("recursiveFileLookup", "true").json(commits))
@@ -224,7 +212,9 @@ def refresh(spark: SparkSession, landed: Landed, warehouse_dir: str, team_id: in
 
     staging = os.path.join(warehouse_dir, "_staging", run_id)
     staged: dict[str, DataFrame] = {}
-    built = staged_tables(build_star(landed.api, landed.fixtures, landed.stats, team_id))
+    inputs = FocusInputs(landed.api, landed.fixtures, landed.stats, team_id).materialize(
+        spark, os.path.join(staging, "_inputs"))
+    built = staged_tables(LazyStar(inputs))
     for name in LOAD_ORDER:
         path = os.path.join(staging, name)
         if not is_complete(spark, path):

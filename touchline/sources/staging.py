@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.schemas import STAGED_FACT_MATCH, WAREHOUSE
+from touchline.sources.files import path_exists
 
 CSV_OPTIONS = {"header": "true", "emptyValue": '""', "nullValue": "",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -31,9 +32,7 @@ def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A staged table read back with its warehouse types; a missing folder
     is an empty table."""
     schema = staged_schema(name)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
