@@ -38,3 +38,20 @@ def test_elo_with_a_single_match(spark, data_dir):
     assert len(got) in (0, 2)
     if got:
         assert abs(sum(r.rating for r in got) - 3000.0) < 1e-9
+
+
+def test_match_ratings_add_up_to_final_ratings(spark, data_dir):
+    from touchline.plans.ratings import elo_match_ratings
+    feed = spark.read.parquet(os.path.join(data_dir, "odd", "fixture_feed.parquet"))
+    per_match = elo_match_ratings(spark, feed).collect()
+    rows = [tuple(r) for r in rated_matches(feed).select(
+        "fixture_id", "kickoff_epoch", "home_team_id", "away_team_id", "s").collect()]
+    expected, _ = _sequential(rows)
+    totals = {}
+    for r in per_match:
+        totals[r.home_team_id] = totals.get(r.home_team_id, 1500.0) + r.home_change
+        totals[r.away_team_id] = totals.get(r.away_team_id, 1500.0) - r.home_change
+        assert 0.0 < r.home_expected < 1.0
+    assert all(abs(totals[t] - expected[t]) < 1e-6 for t in expected)
+    first = min(per_match, key=lambda r: (r.kickoff_epoch, r.fixture_id))
+    assert first.home_before == first.away_before == 1500.0

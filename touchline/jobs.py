@@ -515,6 +515,11 @@ def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.elo_ratings(spark, load_landed(spark, folder).fixtures)
 
 
+def elo_match_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Both sides' Elo ratings before every rated match, the expected score and the change."""
+    return ratings.elo_match_ratings(spark, load_landed(spark, folder).fixtures)
+
+
 def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out evaluation of a home-win, draw, away-win model on prior ratings and form."""
     return model.match_outcome_model(spark, load_landed(spark, folder).fixtures)

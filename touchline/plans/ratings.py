@@ -111,3 +111,15 @@ def elo_ratings(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR,
     return rows.groupBy("team_id").agg(
         (START_RATING + F.sum(F.col("sign") * F.col("d"))).alias("rating"),
         F.count(F.lit(1)).alias("matches"))
+
+
+def elo_match_ratings(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR,
+                      tolerance: float = 1e-10) -> DataFrame:
+    """Per rated match: both sides' ratings before kick-off, the home side's
+    expected score and the rating change it received."""
+    solved = solve_elo(spark, feed, k, tolerance)
+    matches = rated_matches(feed).select("fixture_id", "kickoff_epoch", "home_team_id", "away_team_id")
+    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("away_before") - F.col("home_before")) / SCALE))
+    return matches.join(solved, "fixture_id").select(
+        "fixture_id", "kickoff_epoch", "home_team_id", "away_team_id", "home_before", "away_before",
+        expected.alias("home_expected"), F.col("d").alias("home_change"))
