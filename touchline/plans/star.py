@@ -27,7 +27,7 @@ from touchline.functions.expressions import (
 from touchline.operators.latest import first_per_key
 from touchline.plans.snapshots import current_snapshots, current_squads, latest_team_profiles, stat_lines
 from touchline.schemas import DIM_PLAYER
-from touchline.sources.files import is_complete
+from touchline.sources.files import complete_attempt, new_attempt
 
 def first_appearance() -> list[F.Column]:
     """Preferred source first, then feed order: call, position, side."""
@@ -93,9 +93,11 @@ class FocusInputs:
         so the tables built from them do not recompute them; pieces already
         written by an earlier, stopped run are reused."""
         for name in self.SHARED:
-            path = os.path.join(folder, name)
-            if not is_complete(spark, path):
-                getattr(self, name).write.mode("overwrite").parquet(path)
+            base = os.path.join(folder, name)
+            path = complete_attempt(spark, base)
+            if path is None:
+                path = new_attempt(base)
+                getattr(self, name).write.parquet(path)
             self.__dict__[name] = spark.read.parquet(path)
         return self
 

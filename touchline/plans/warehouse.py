@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from touchline.operators.integrity import violations
 from touchline.operators.merge import insert_absent, replay_batches, upsert
 from touchline.plans.star import FocusInputs, LazyStar, Star, StarTables, build_star
 from touchline.schemas import LOAD_ORDER, MERGE_KEYS, UPDATE_COLUMNS, WAREHOUSE
-from touchline.sources.files import is_complete, path_exists
+from touchline.sources.files import complete_attempt, new_attempt, path_exists
 from touchline.sources.landed import Landed
 
 LOAD_WEEK = "load_week"
@@ -35,6 +36,12 @@ LOAD_HOUR = 6
 _STAT_ID_SHIFT = 2 ** 32
 
 
+# A commit marker: the version, the run that made it, when, the rows written
+# per table, and the folder holding that version's tables.
+COMMIT_DDL = ("version int, run_id string, committed_at timestamp, rows map<string, bigint>, "
+              "location string")
+
+
 class IntegrityError(RuntimeError):
     """Merged tables break a key, not-null, length or foreign-key rule."""
 
@@ -152,28 +159,29 @@ def committed_versions(spark: SparkSession, warehouse_dir: str) -> DataFrame | N
     commits = os.path.join(warehouse_dir, "_commits")
     if not path_exists(spark, commits):
         return None
-    return (spark.read.schema("version int, run_id string, committed_at timestamp, rows map<string, bigint>")
+    return (spark.read.schema(COMMIT_DDL)
             .option("recursiveFileLookup", "true").json(commits))
 
 
-def current_version(spark: SparkSession, warehouse_dir: str) -> tuple[int, str | None]:
+def _latest_commit(spark: SparkSession, warehouse_dir: str):
     commits = committed_versions(spark, warehouse_dir)
     if commits is None:
-        return 0, None
-    last = commits.orderBy(F.col("version").desc()).select("version", "run_id").take(1)
-    return (last[0]["version"], last[0]["run_id"]) if last else (0, None)
+        return None
+    last = commits.orderBy(F.col("version").desc(), "location").take(1)
+    return last[0] if last else None
 
 
-def table_path(warehouse_dir: str, version: int, name: str) -> str:
-    return os.path.join(warehouse_dir, f"v{version:06d}", name)
+def current_version(spark: SparkSession, warehouse_dir: str) -> tuple[int, str | None]:
+    last = _latest_commit(spark, warehouse_dir)
+    return (last["version"], last["run_id"]) if last else (0, None)
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """The committed tables (empty typed tables before the first commit)."""
-    version, _ = current_version(spark, warehouse_dir)
-    if version == 0:
+    last = _latest_commit(spark, warehouse_dir)
+    if last is None:
         return {n: empty_table(spark, n) for n in LOAD_ORDER}
-    return {n: spark.read.schema(WAREHOUSE[n]).parquet(table_path(warehouse_dir, version, n))
+    return {n: spark.read.schema(WAREHOUSE[n]).parquet(os.path.join(warehouse_dir, last["location"], n))
             for n in LOAD_ORDER}
 
 
@@ -216,20 +224,24 @@ def refresh(spark: SparkSession, landed: Landed, warehouse_dir: str, team_id: in
         spark, os.path.join(staging, "_inputs"))
     built = staged_tables(LazyStar(inputs))
     for name in LOAD_ORDER:
-        path = os.path.join(staging, name)
-        if not is_complete(spark, path):
-            built[name].write.mode("overwrite").parquet(path)
+        base = os.path.join(staging, name)
+        path = complete_attempt(spark, base)
+        if path is None:
+            path = new_attempt(base)
+            built[name].write.parquet(path)
         staged[name] = spark.read.parquet(path)
         if stop_after == name:
             raise RefreshInterrupted(f"stopped after staging {name}")
 
     merged = merge_into(read_warehouse(spark, warehouse_dir), staged, load_time)
     new_version = version + 1
+    # A folder of its own per attempt: an uncommitted attempt is never replaced.
+    location = f"v{new_version:06d}-{uuid.uuid4().hex}"
     written, counts = {}, {}
     for name in LOAD_ORDER:
-        path = table_path(warehouse_dir, new_version, name)
-        observed = Observation(f"rows_{name}_{new_version}")
-        merged[name].observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        path = os.path.join(warehouse_dir, location, name)
+        observed = Observation(f"rows_{name}_{location}")
+        merged[name].observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
         counts[name] = observed.get["rows"]
         written[name] = spark.read.schema(WAREHOUSE[name]).parquet(path)
 
@@ -237,10 +249,9 @@ def refresh(spark: SparkSession, landed: Landed, warehouse_dir: str, team_id: in
     if fail_on_violation and found.take(1):
         raise IntegrityError(f"version {new_version} of {warehouse_dir} breaks integrity rules")
     marker = spark.createDataFrame(
-        [(new_version, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), counts)],
-        "version int, run_id string, committed_at timestamp, rows map<string, bigint>")
-    marker.coalesce(1).write.mode("overwrite").json(
-        os.path.join(warehouse_dir, "_commits", f"v{new_version:06d}"))
+        [(new_version, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), counts, location)],
+        COMMIT_DDL)
+    marker.coalesce(1).write.json(os.path.join(warehouse_dir, "_commits", location))
     return RefreshOutcome(new_version, run_id, written, found)
 
 
@@ -287,15 +298,16 @@ def compare_tables(left: Mapping[str, DataFrame], right: Mapping[str, DataFrame]
     for name in left:
         a, b = left[name], right[name].select(*left[name].columns)
         diff = a.exceptAll(b).unionByName(b.exceptAll(a))
-        parts.append(
-            a.agg(F.count(F.lit(1)).alias("rows_written"))
-            .crossJoin(b.agg(F.count(F.lit(1)).alias("rows_read")))
-            .crossJoin(diff.agg((F.count(F.lit(1)) == 0).alias("identical")))
-            .select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "identical"))
+        for measure, df in (("written", a), ("read", b), ("differing", diff)):
+            parts.append(df.agg(F.count(F.lit(1)).alias("n"))
+                         .select(F.lit(name).alias("table_name"), F.lit(measure).alias("measure"), "n"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.groupBy("table_name").agg(
+        F.sum(F.when(F.col("measure") == "written", F.col("n"))).alias("rows_written"),
+        F.sum(F.when(F.col("measure") == "read", F.col("n"))).alias("rows_read"),
+        (F.sum(F.when(F.col("measure") == "differing", F.col("n"))) == 0).alias("identical"))
 
 
 def register_views(spark: SparkSession, warehouse_dir: str, prefix: str = "") -> list[str]:

@@ -25,7 +25,8 @@ def staged_schema(name: str):
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write a staged table to a new folder (nothing already there is replaced)."""
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:

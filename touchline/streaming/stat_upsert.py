@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.plans.star import build_player_facts, focus_fixture_ids
 from touchline.schemas import FACT_PLAYER_STAT, STAT_LINES_READ
+from touchline.sources.files import new_attempt
 from touchline.streaming.state_table import VersionedTable, replace_keys
 
 FACT_SCHEMA = type(FACT_PLAYER_STAT)([f for f in FACT_PLAYER_STAT.fields if f.name != "stat_id"])
@@ -38,9 +39,8 @@ def run_stat_upsert(spark: SparkSession, fixtures: DataFrame, source_dir: str, f
                     files_per_batch: int | None = None) -> DataFrame:
     """Process every statistics file not yet seen under ``source_dir`` and
     return the fact table."""
-    ids = focus_fixture_ids(fixtures, team_id)
-    ids_path = f"{fact_dir}_fixtures"
-    ids.write.mode("overwrite").parquet(ids_path)
+    ids_path = new_attempt(f"{fact_dir}_fixtures")
+    focus_fixture_ids(fixtures, team_id).write.parquet(ids_path)
     ids = spark.read.parquet(ids_path)
     reader = spark.readStream.schema(STAT_LINES_READ)
     if file_pattern:

@@ -2,8 +2,8 @@
 
 ``foreachBatch`` may run a micro-batch again after a failure. Each batch
 writes version ``epoch`` from the newest complete version before it, so a
-replayed batch rewrites the same version with the same rows: the table
-ends as if every batch ran exactly once.
+replayed batch writes the same rows again (as a new attempt of that
+version): the table ends as if every batch ran exactly once.
 """
 
 from __future__ import annotations
@@ -14,41 +14,38 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from touchline.sources.files import complete_attempt, list_children, new_attempt
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.spark, self.folder, self.schema = spark, folder, schema
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
-    def versions(self) -> list[int]:
-        """Versions whose write completed, oldest first."""
-        fs, path = self._fs()
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
-
-    def _path(self, version: int) -> str:
+    def _base(self, version: int) -> str:
         return os.path.join(self.folder, f"v={version:012d}")
 
+    def versions(self) -> dict[int, str]:
+        """Versions with a complete write, and the folder of that write."""
+        out = {}
+        for name in list_children(self.spark, self.folder):
+            if name.startswith("v="):
+                done = complete_attempt(self.spark, os.path.join(self.folder, name))
+                if done:
+                    out[int(name[2:])] = done
+        return out
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest complete version (older than ``before`` when given);
         an empty table when there is none."""
-        found = [v for v in self.versions() if before is None or v < before]
+        found = {v: p for v, p in self.versions().items() if before is None or v < before}
         if not found:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(found[-1]))
+        return self.spark.read.schema(self.schema).parquet(found[max(found)])
 
     def write(self, version: int, df: DataFrame) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._path(version))
+        """Write ``version`` as a new attempt; a replayed batch adds an attempt
+        with the same rows instead of replacing the earlier one."""
+        df.select(*self.schema.fieldNames()).write.parquet(new_attempt(self._base(version)))
 
 
 def replace_keys(current: DataFrame, updates: DataFrame, keys: Sequence[str],
