@@ -79,11 +79,15 @@ def match_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()["label"]
     rows = []
     for name, part in (("train", train), ("holdout", test)):
+        n = part.count()
+        if n == 0:
+            rows.append((name, 0, None, None, None))
+            continue
         scored = model.transform(part)
         acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(scored)
         loss = MulticlassClassificationEvaluator(metricName="logLoss").evaluate(scored)
         base = part.agg(F.avg((F.col("label") == majority).cast("double"))).first()[0]
-        rows.append((name, part.count(), float(acc), float(loss), float(base or 0.0)))
+        rows.append((name, n, float(acc), float(loss), float(base)))
     data.unpersist()
     return spark.createDataFrame(
         rows, "split string, matches bigint, accuracy double, log_loss double, majority_accuracy double")
