@@ -73,7 +73,7 @@ def _changes(matches: DataFrame, before: DataFrame, k: float) -> DataFrame:
 
 
 def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, tolerance: float = 1e-10,
-              folder: str | None = None) -> DataFrame:
+              folder: str | None = None, steps_per_pass: int = 4) -> DataFrame:
     """Per rated match: the rating change ``d`` of the home side and both
     sides' ratings before the match, at the fixed point."""
     folder = folder or new_run_folder(spark, "elo")
@@ -89,10 +89,14 @@ def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, toleran
     split = sizes["largest"] > SPLIT_TEAM_ROWS
     # Exact after at most as many passes as there are matches; in practice
     # the damping of E stops it after a few dozen.
-    for step in range(sizes["rows"] // 2 + 1):
-        step_out = _changes(matches, _ratings_before(team_rows, deltas, split), k)
+    # Several steps run in one written pass (fewer jobs); the check compares
+    # the pass's last step with the one before it.
+    for step in range(0, sizes["rows"] // 2 + 1, steps_per_pass):
+        previous = deltas
+        for _ in range(steps_per_pass):
+            previous, deltas = deltas, _changes(matches, _ratings_before(team_rows, deltas, split), k)
         moved = Observation(f"elo_step_{step}")
-        compared = step_out.join(deltas.select("fixture_id", F.col("d").alias("_old")), "fixture_id").observe(
+        compared = deltas.join(previous.select("fixture_id", F.col("d").alias("_old")), "fixture_id").observe(
             moved, F.coalesce(F.max(F.abs(F.col("d") - F.col("_old"))), F.lit(0.0)).alias("moved"))
         path = os.path.join(folder, f"step={step:05d}")
         compared.drop("_old").write.parquet(path)
