@@ -57,3 +57,32 @@ def test_catalog_tables_are_created_once_with_their_limits(spark, data_dir):
     names = [t.name for t in spark.catalog.listTables(
         next(d.name for d in spark.catalog.listDatabases() if d.name.startswith("touchline_")))]
     assert sorted(names) == sorted(built)
+
+
+def test_squad_churn_matches_set_differences_of_consecutive_rosters(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    api = load_landed(spark, folder).api
+    rosters = {}
+    for row in api.where((F.col("status_code") == 200) & (F.col("endpoint") == "players/squads")
+                         & F.col("body").isNotNull()).collect():
+        body = json.loads(row.body)
+        if body.get("errors"):
+            continue
+        for element in body.get("response") or []:
+            team = (element.get("team") or {}).get("id")
+            if team is None or (team, row.request_seq) in rosters:
+                continue
+            rosters[(team, row.request_seq)] = {p["id"] for p in element.get("players") or [] if p.get("id") is not None}
+    expected = {}
+    for team in {t for t, _ in rosters}:
+        seqs = sorted(s for t, s in rosters if t == team)
+        for i, seq in enumerate(seqs):
+            cur = rosters[(team, seq)]
+            if i == 0:
+                expected[(team, seq)] = (None, len(cur), None, None)
+            else:
+                prev = rosters[(team, seqs[i - 1])]
+                expected[(team, seq)] = (seqs[i - 1], len(cur), len(cur - prev), len(prev - cur))
+    got = {(r.team_id, r.request_seq): (r.previous_request_seq, r.players, r.added, r.removed)
+           for r in jobs.squad_churn(spark, folder).collect()}
+    assert got == expected and any(v[2] for v in got.values() if v[2] is not None)

@@ -340,6 +340,11 @@ def player_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return audit.player_transfers(load_landed(spark, folder).api)
 
 
+def squad_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Players added to and removed from each team's roster between consecutive squad calls."""
+    return audit.squad_churn(load_landed(spark, folder).api)
+
+
 def position_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics lines whose position code disagrees with the player's squad position."""
     landed = load_landed(spark, folder)

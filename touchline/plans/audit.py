@@ -3,13 +3,14 @@ corrections, landed copies, squad anomalies and position disagreements."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import FINAL_STATUSES, FINISHED_STATUSES, SQUAD_POSITION_CODES, position_code
 from touchline.operators.dedup import exact_distinct_count
 from touchline.operators.latest import first_per_key
 from touchline.plans.snapshots import fixture_rows, flatten_player_lines, squad_players
+from touchline.sources.responses import squad_elements
 
 
 def _feed_order() -> F.Column:
@@ -108,3 +109,24 @@ def position_mismatch(api: DataFrame, stats: DataFrame) -> DataFrame:
     code = position_code("line_position")
     return joined.where(code.isNotNull() & (code != F.col("code"))).select(
         "request_seq", "block_index", "player_index", "player_id", "line_position", "squad_position")
+
+
+def squad_churn(api: DataFrame) -> DataFrame:
+    """Per team and successful squad call, how the roster changed since the
+    team's previous squad call: players added and removed.
+
+    The window runs over a team's squad calls, which are few per team
+    (bounded by how often squads are fetched), and each roster is an array
+    of at most a squad's size."""
+    els = squad_elements(api).select(
+        "request_seq", "position", F.col("element.team.id").alias("team_id"),
+        F.array_sort(F.array_distinct(F.filter(F.col("element.players.id"), lambda i: i.isNotNull())))
+        .alias("ids")).where(F.col("team_id").isNotNull())
+    calls = first_per_key(els, ["team_id", "request_seq"], [F.col("position")])
+    w = Window.partitionBy("team_id").orderBy("request_seq")
+    prev = F.lag("ids").over(w)
+    return calls.select(
+        "team_id", "request_seq", F.lag("request_seq").over(w).alias("previous_request_seq"),
+        F.size("ids").alias("players"),
+        F.when(prev.isNotNull(), F.size(F.array_except("ids", prev))).alias("added"),
+        F.when(prev.isNotNull(), F.size(F.array_except(prev, "ids"))).alias("removed"))
