@@ -528,3 +528,8 @@ def elo_match_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def match_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out evaluation of a home-win, draw, away-win model on prior ratings and form."""
     return model.match_outcome_model(spark, load_landed(spark, folder).fixtures)
+
+
+def match_outcome_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held-out match: predicted probabilities of home win, draw and away win, and the actual outcome."""
+    return model.match_outcome_predictions(spark, load_landed(spark, folder).fixtures)
