@@ -64,9 +64,9 @@ def match_features(spark: SparkSession, feed: DataFrame) -> DataFrame:
 
 
 def fit_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0.2):
-    """Features, the time split and the fitted pipeline: (model, train, test,
-    majority label of the training part). The features are cached because
-    fitting and scoring read them several times."""
+    """Features, the time split and the fitted pipeline: (model, features,
+    train, test, majority label of the training part). The features are
+    cached because fitting and scoring read them several times."""
     data = match_features(spark, feed).cache()
     cutoff = data.approxQuantile("kickoff_epoch", [1.0 - holdout], 0.001)[0]
     train = data.where(F.col("kickoff_epoch") <= cutoff)
@@ -78,13 +78,13 @@ def fit_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0.2
     ])
     model = pipeline.fit(train)
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()["label"]
-    return model, train, test, majority
+    return model, data, train, test, majority
 
 
 def match_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0.2) -> DataFrame:
     """Held-out evaluation of the outcome model: one row per split with
     matches, accuracy, log loss and the majority-class accuracy."""
-    model, train, test, majority = fit_outcome_model(spark, feed, holdout)
+    model, data, train, test, majority = fit_outcome_model(spark, feed, holdout)
     rows = []
     for name, part in (("train", train), ("holdout", test)):
         n = part.count()
@@ -96,7 +96,7 @@ def match_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0
         loss = MulticlassClassificationEvaluator(metricName="logLoss").evaluate(scored)
         base = part.agg(F.avg((F.col("label") == majority).cast("double"))).first()[0]
         rows.append((name, n, float(acc), float(loss), float(base)))
-    train.unpersist()
+    data.unpersist()
     return spark.createDataFrame(
         rows, "split string, matches bigint, accuracy double, log_loss double, majority_accuracy double")
 
@@ -107,7 +107,7 @@ OUTCOMES = ("home_win", "draw", "away_win")
 def match_outcome_predictions(spark: SparkSession, feed: DataFrame, holdout: float = 0.2) -> DataFrame:
     """Per held-out match: the model's probabilities of a home win, a draw
     and an away win, the predicted outcome and the actual one."""
-    model, _, test, _ = fit_outcome_model(spark, feed, holdout)
+    model, _, _, test, _ = fit_outcome_model(spark, feed, holdout)
     probs = vector_to_array("probability")
     names = F.array(*[F.lit(o) for o in OUTCOMES])
     scored = model.transform(test)
