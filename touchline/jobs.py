@@ -233,6 +233,11 @@ def league_standings(spark: SparkSession, folder: str) -> DataFrame:
     return league.league_standings(load_landed(spark, folder).fixtures)
 
 
+def league_form_table(spark: SparkSession, folder: str) -> DataFrame:
+    """League tables over each team's latest five final matches per competition and season."""
+    return league.league_form_table(load_landed(spark, folder).fixtures)
+
+
 def home_away_split(spark: SparkSession, folder: str) -> DataFrame:
     """Every team's record split into home and away matches per season."""
     return league.home_away_split(load_landed(spark, folder).fixtures)

@@ -110,3 +110,22 @@ def venue_usage(feed: DataFrame) -> DataFrame:
     missing venues share the NULL row."""
     return current_snapshots(feed).groupBy("venue_id").agg(
         F.count(F.lit(1)).alias("matches"), F.count_distinct("home_team_id").alias("home_teams"))
+
+
+def league_form_table(feed: DataFrame, games: int = 5) -> DataFrame:
+    """Standings over each team's latest ``games`` final matches in every
+    competition and season, to compare current form with the full table.
+
+    The latest matches per team are a group limit, which Spark applies
+    before the shuffle, so a team with a long history sends few rows."""
+    rows = team_match_rows(feed).where(
+        F.col("status").isin(*FINAL_STATUSES) & F.col("goals_for").isNotNull()
+        & F.col("goals_against").isNotNull())
+    latest = top_per_key(rows, ["league_id", "season", "team_id"],
+                         [F.col("kickoff_epoch").desc(), F.col("fixture_id").desc()], games, rank_col="_recent")
+    table = (latest.groupBy("league_id", "season", "team_id").agg(*_counts(F.lit(True)))
+             .withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
+             .withColumn("points", F.col("wins") * 3 + F.col("draws")))
+    return number_within(table, ["league_id", "season"],
+                         [F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(),
+                          F.col("team_id").asc()], "rank")
