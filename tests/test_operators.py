@@ -90,3 +90,21 @@ def test_preceding_sum_split_equals_plain(spark):
     for bucket in (7, 300):
         split = preceding_sum(df, "k", ["t", "id"], "t", "v", "before", bucket_seconds=bucket).select("id", "before")
         assert sorted(split.collect()) == sorted(plain.collect())
+
+
+def test_utc_days_and_weeks_do_not_depend_on_the_session_time_zone(spark):
+    from touchline.functions.expressions import utc_date, utc_week_start
+    df = spark.createDataFrame([(1724022000,), (1724111999,), (1724112000,)], "s long").select(
+        F.timestamp_seconds("s").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    got = {}
+    try:
+        for tz in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            got[tz] = [(str(r.d), r.w_epoch) for r in df.select(
+                utc_date("t").alias("d"), F.unix_seconds(utc_week_start("t")).alias("w_epoch")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    # 2024-08-18 23:00 UTC is a Sunday; its week starts Monday 2024-08-12; 2024-08-20 00:00 starts the next.
+    assert got["UTC"] == got["America/Los_Angeles"] == got["Asia/Tokyo"] == [
+        ("2024-08-18", 1723420800), ("2024-08-19", 1724025600), ("2024-08-20", 1724025600)]

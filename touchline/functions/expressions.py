@@ -119,6 +119,19 @@ def json_nonempty(json_text: str | Column) -> Column:
     return F.coalesce(F.json_array_length(j) > 0, F.size(F.json_object_keys(j)) > 0, F.lit(False))
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_or(ts)) / 86400).cast("int"))
+
+
+def utc_date_of_epoch(seconds: str | Column) -> Column:
+    """The UTC calendar date of epoch seconds."""
+    return F.date_from_unix_date(F.floor(col_or(seconds) / 86400).cast("int"))
+
+
 def utc_week_start(ts: str | Column) -> Column:
-    """Monday 00:00 UTC of the week holding the instant (session time zone UTC)."""
-    return F.date_trunc("week", col_or(ts))
+    """The instant of Monday 00:00 UTC of the week holding ``ts``, whatever
+    the session time zone (day 0 of the epoch was a Thursday)."""
+    days = F.floor(F.unix_seconds(col_or(ts)) / 86400)
+    monday = days - F.pmod(days + 3, F.lit(7))
+    return F.timestamp_seconds(monday * 86400)

@@ -460,7 +460,7 @@ def warehouse_refresh(spark: SparkSession, folder: str, team_id: int = FOCUS_TEA
     committed tables and the number of integrity violations found."""
     landed = load_landed(spark, folder)
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
-    load_time = dt.datetime(2025, 7, 7, LOAD_HOUR)
+    load_time = dt.datetime(2025, 7, 7, LOAD_HOUR, tzinfo=dt.timezone.utc)
     first = warehouse.refresh(spark, landed, warehouse_dir, team_id, load_time,
                               fail_on_violation=fail_on_violation)
     warehouse.refresh(spark, landed, warehouse_dir, team_id, load_time,
@@ -478,7 +478,7 @@ def refresh_restart_after_failure(spark: SparkSession, folder: str, team_id: int
     """Stop a refresh after staging ``stop_after``, check that nothing was
     committed, resume it, and compare with an uninterrupted refresh."""
     landed = load_landed(spark, folder)
-    load_time = dt.datetime(2025, 7, 7, LOAD_HOUR)
+    load_time = dt.datetime(2025, 7, 7, LOAD_HOUR, tzinfo=dt.timezone.utc)
     resumed_dir = new_run_folder(spark, "warehouse-resumed")
     try:
         warehouse.refresh(spark, landed, resumed_dir, team_id, load_time, fail_on_violation=False,

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import match_date, outcome
+from touchline.functions.expressions import match_date, outcome, utc_date_of_epoch
 from touchline.operators.dedup import drop_exact_copies
 from touchline.operators.flatten import explode_player_lines, unpivot_sides
 from touchline.operators.latest import first_per_key, number_within, rows_of_latest, top_per_key
@@ -256,5 +256,5 @@ def kickoff_date_shift(feed: DataFrame) -> DataFrame:
     cur = current_snapshots(feed)
     shifted = cur.select(
         "fixture_id", "kickoff_text", match_date("kickoff_text").alias("local_date"),
-        F.to_date(F.timestamp_seconds("kickoff_epoch")).alias("utc_date"))
+        utc_date_of_epoch("kickoff_epoch").alias("utc_date"))
     return shifted.where(F.col("local_date") != F.col("utc_date"))

@@ -249,7 +249,7 @@ def refresh(spark: SparkSession, landed: Landed, warehouse_dir: str, team_id: in
     if fail_on_violation and found.take(1):
         raise IntegrityError(f"version {new_version} of {warehouse_dir} breaks integrity rules")
     marker = spark.createDataFrame(
-        [(new_version, run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), counts, location)],
+        [(new_version, run_id, dt.datetime.now(dt.timezone.utc), counts, location)],
         COMMIT_DDL)
     marker.coalesce(1).write.json(os.path.join(warehouse_dir, "_commits", location))
     return RefreshOutcome(new_version, run_id, written, found)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import json_nonempty
+from touchline.functions.expressions import json_nonempty, utc_date
 from touchline.schemas import ENVELOPE_DDL, SQUAD_ELEMENT_DDL, TEAM_ELEMENT_DDL
 
 
@@ -93,7 +93,7 @@ def api_quota_usage(api: DataFrame) -> DataFrame:
     """Calls, rate-limited calls, error-reporting calls and lowest quota per UTC day."""
     errors = F.from_json("body", ENVELOPE_DDL).getField("errors")
     return (api.select(
-                F.to_date("called_at").alias("day"), "status_code", "quota_left",
+                utc_date("called_at").alias("day"), "status_code", "quota_left",
                 ((F.col("status_code") == 200) & json_nonempty(errors)).alias("is_error"))
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("calls"),
