@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from touchline.operators.lookback import trailing_window
 from touchline.plans.ratings import rated_matches, solve_elo
 from touchline.plans.snapshots import team_match_rows
+from touchline.session import new_run_folder
 
 FORM_GAMES = 5
 FEATURES = ["home_before", "away_before", "rating_gap",
@@ -66,8 +67,11 @@ def match_features(spark: SparkSession, feed: DataFrame) -> DataFrame:
 def fit_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0.2):
     """Features, the time split and the fitted pipeline: (model, features,
     train, test, majority label of the training part). The features are
-    cached because fitting and scoring read them several times."""
-    data = match_features(spark, feed).cache()
+    written to the shared work folder once, because fitting and scoring
+    read them several times."""
+    path = new_run_folder(spark, "outcome-features")
+    match_features(spark, feed).write.parquet(path)
+    data = spark.read.parquet(path)
     cutoff = data.approxQuantile("kickoff_epoch", [1.0 - holdout], 0.001)[0]
     train = data.where(F.col("kickoff_epoch") <= cutoff)
     test = data.where(F.col("kickoff_epoch") > cutoff)
@@ -84,7 +88,7 @@ def fit_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0.2
 def match_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0.2) -> DataFrame:
     """Held-out evaluation of the outcome model: one row per split with
     matches, accuracy, log loss and the majority-class accuracy."""
-    model, data, train, test, majority = fit_outcome_model(spark, feed, holdout)
+    model, _, train, test, majority = fit_outcome_model(spark, feed, holdout)
     rows = []
     for name, part in (("train", train), ("holdout", test)):
         n = part.count()
@@ -96,7 +100,6 @@ def match_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0
         loss = MulticlassClassificationEvaluator(metricName="logLoss").evaluate(scored)
         base = part.agg(F.avg((F.col("label") == majority).cast("double"))).first()[0]
         rows.append((name, n, float(acc), float(loss), float(base)))
-    data.unpersist()
     return spark.createDataFrame(
         rows, "split string, matches bigint, accuracy double, log_loss double, majority_accuracy double")
 
