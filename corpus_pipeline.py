@@ -7,28 +7,31 @@ it back for the next, so a lost executor costs at most the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import contamination, mixing, near_duplicates, passages, quality
 from touchline.llm.tables import stored, table
 
-ROW = F.xxhash64("doc_id", "text")
+def _row() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def _marked(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with ``marks`` by ``row``, the hash of id and text."""
-    return docs.withColumn("row", ROW).join(marks.dropDuplicates(["row"]), "row", how).drop("row")
+    """``docs``, each row in one column ``doc``, joined with ``marks`` by
+    ``row``, the hash of id and text."""
+    return docs.select(F.struct("*").alias("doc"), _row().alias("row")).join(marks.dropDuplicates(["row"]), "row", how)
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    signals = quality.quality_signals(docs.withColumn("row", ROW), id_col="row")
-    return _marked(docs, signals.where(quality.base_failed() | quality.outside_bands()).select("row"), "left_anti")
+    signals = quality.quality_signals(docs.withColumn("row", _row()), id_col="row")
+    return _marked(docs, signals.where(quality.base_failed() | quality.outside_bands()).select("row"), "left_anti").select("doc.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+    Rows that share an id are one document."""
     others = near_duplicates.similar_documents(docs).where("component_id <> doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
@@ -36,22 +39,23 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take passages that occur more than once out of the texts."""
     changed = passages.remove_repeated_passages(docs).select("row", "kept")
-    text = F.coalesce("kept", "text")
-    return _marked(docs, changed, "left").withColumns({
-        "text": text, "n_chars": F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.length("kept"))}).select(docs.columns)
+    doc = F.col("doc").withField("text", F.col("kept")).withField("n_chars", F.length("kept").cast("long"))
+    return _marked(docs, changed, "left").select(
+        F.when(F.col("kept").isNull(), F.col("doc")).otherwise(doc).alias("doc")).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that benchmark items make up too much of."""
     judged = contamination.contamination(docs, table(spark, folder, "benchmark"))
-    return _marked(docs, judged.where("contaminated").select(F.col("hash").alias("row")), "left_anti")
+    return _marked(docs, judged.where("contaminated").select(F.col("hash").alias("row")), "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights.
     ``copy`` numbers the repeats of a document from 1."""
     copies = mixing.mix(docs).where("copies > 0").select(F.col("hash").alias("row"), "copies")
-    return _marked(docs, copies, "inner").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("copies")
+    return _marked(docs, copies, "inner").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(
+        "copy")).select(F.col("doc").withField("copy", F.col("copy")).alias("doc")).select("doc.*")
 
 
 STAGES = [

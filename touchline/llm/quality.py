@@ -95,7 +95,7 @@ def _fit(texts: list[str], model: str, folder: str | None) -> tuple[np.ndarray,
     owner = keys[first] // len(is_byte)
     total = np.maximum(tokens, 1)
     share = counts / total[owner]
-    return tokens, byte_tokens, np.bincount(owner, -share * np.log2(share), len(texts))
+    return tokens, byte_tokens, np.bincount(owner, -share * np.log2(share), len(texts)).astype(float)
 
 
 def quality_signals(docs: DataFrame, model: str = PIECE_MODEL, folder: str | None = None,

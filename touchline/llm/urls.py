@@ -144,9 +144,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, telling: Sequenc
             F.regexp_extract_all(F.translate("path", _UPPER, _LOWER), F.lit(r"\p{L}+"), F.lit(0))), " "))
     seen = stored(read.groupBy("host", "said").agg(F.count("*").alias("pages")), "url-hosts")
     named = seen.select("host").distinct()
-    own = named.select(F.explode(_parts(F.col("host"))).alias("word")).unionAll(
-        pages.sparkSession.createDataFrame([(word,) for word in telling], "word string")).groupBy("word").agg(F.count("*").alias("n"))
-    counts = stored(word_counts(pages, text_col).unionAll(own).groupBy("word").agg(F.sum("n").alias("n")), "url-counts")
+    known = pages.sparkSession.createDataFrame([(word, 1) for word in telling], "word string, n long")
+    counts = stored(word_counts(pages, text_col).unionAll(known).groupBy("word").agg(F.sum("n").alias("n")), "url-counts")
     hosts = stored(host_words(named, counts), "url-host-words")
     paths = seen.select("host", F.explode(F.split("said", " ")).alias("word")).where("word <> ''")
     weights, prior = word_weights(
