@@ -10,6 +10,7 @@ import tempfile
 import golden
 import pytest
 from pyspark.sql import functions as F
+from touchline import jobs
 from touchline.operators.integrity import violations
 from touchline.operators.merge import replay_batches, upsert
 from touchline.plans import warehouse
@@ -132,6 +133,53 @@ def test_integrity_failure_commits_nothing(spark):
     assert warehouse.current_version(spark, folder)[0] == 0
 
 
+def test_corrected_data_passes_after_a_rejected_run(spark):
+    folder = _folder()
+    zero = golden.landed(spark, fixtures=golden.fixture_rows({103: {9: 0}}))
+    for _ in range(2):
+        with pytest.raises(warehouse.IntegrityError):
+            warehouse.refresh(spark, zero, folder, golden.FOCUS, T1)
+    assert warehouse.batch_id(zero) == warehouse.batch_id(golden.landed(spark))
+    done = warehouse.refresh(spark, golden.landed(spark), folder, golden.FOCUS, T1)
+    assert (done.version, done.violations.count()) == (1, 0)
+
+
+def test_of_two_refreshes_at_once_one_fails(spark, monkeypatch):
+    folder = _folder()
+    g = golden.landed(spark)
+    merge = warehouse.merge_into
+
+    def overtaken(current, staged, load_time):
+        monkeypatch.setattr(warehouse, "merge_into", merge)
+        _refresh(spark, folder, g, T1, "faster")
+        return merge(current, staged, load_time)
+
+    monkeypatch.setattr(warehouse, "merge_into", overtaken)
+    with pytest.raises(warehouse.RefreshConflict):
+        _refresh(spark, folder, g, T1, "slower")
+    assert warehouse.current_version(spark, folder) == (1, "faster")
+    assert _refresh(spark, folder, g, T2, "slower").version == 2
+
+
+def test_the_job_loads_every_batch(spark, data_dir):
+    folder = _folder()
+
+    def load(size):
+        return {r.table_name: r.asDict() for r in jobs.warehouse_refresh(spark, f"{data_dir}/{size}", warehouse_dir=folder).collect()}
+
+    def inserted():
+        return {r.match_id: r.created_at for r in warehouse.read_warehouse(spark, folder)["fact_match"].collect()}
+
+    first, stored = load("sf0.001"), inserted()
+    assert load("sf0.001") == first
+    second = load("sf0.01")
+    assert {r["version"] for r in second.values()} == {2}
+    assert second["fact_match"]["rows"] > first["fact_match"]["rows"]
+    assert {match: inserted()[match] for match in stored} == stored
+    assert load("sf0.01") == second
+    assert sum(r["violations"] for r in second.values()) > 0
+
+
 @pytest.mark.parametrize("stop_after", ["dim_team", "dim_player", "fact_gk_stat"])
 def test_restart_after_stop_matches_uninterrupted_run(spark, stop_after):
     g = golden.landed(spark)

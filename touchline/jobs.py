@@ -454,23 +454,25 @@ def raw_feed_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
-                      warehouse_dir: str | None = None, fail_on_violation: bool = False) -> DataFrame:
-    """One refresh of the warehouse from the landed tables, run twice to
-    show that the rerun changes nothing; returns rows and checksums of the
-    committed tables and the number of integrity violations found."""
+                      warehouse_dir: str | None = None, fail_on_violation: bool = False,
+                      load_time: dt.datetime | None = None) -> DataFrame:
+    """Merge what has landed in ``folder`` into the warehouse; returns rows
+    and checksums of the committed tables and their integrity violations.
+
+    Each newer batch makes a new version; a batch that is already loaded
+    changes nothing. ``load_time``, the insert time of new matches, defaults
+    to the time of the batch's last call."""
     landed = load_landed(spark, folder)
     warehouse_dir = warehouse_dir or new_run_folder(spark, "warehouse")
-    load_time = dt.datetime(2025, 7, 7, LOAD_HOUR, tzinfo=dt.timezone.utc)
-    first = warehouse.refresh(spark, landed, warehouse_dir, team_id, load_time,
-                              fail_on_violation=fail_on_violation)
-    warehouse.refresh(spark, landed, warehouse_dir, team_id, load_time,
-                      fail_on_violation=fail_on_violation)
-    counts = first.violations.groupBy("table_name").agg(F.sum("rows").alias("violations"))
-    return (warehouse.table_summary(warehouse.read_warehouse(spark, warehouse_dir))
+    load_time = load_time or warehouse.last_call(landed) or dt.datetime.now(dt.timezone.utc)
+    done = warehouse.refresh(spark, landed, warehouse_dir, team_id, load_time,
+                             fail_on_violation=fail_on_violation)
+    counts = done.violations.groupBy("table_name").agg(F.sum("rows").alias("violations"))
+    return (warehouse.table_summary(done.tables)
             .join(counts, "table_name", "left")
             .select("table_name", "rows", "checksum",
                     F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
-                    F.lit(first.version).alias("version")))
+                    F.lit(done.version).alias("version")))
 
 
 def refresh_restart_after_failure(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,

@@ -14,6 +14,7 @@ weeks in order reduces, per key, to a windowed pick (see
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from collections.abc import Mapping
@@ -27,7 +28,7 @@ from touchline.operators.integrity import violations
 from touchline.operators.merge import insert_absent, replay_batches, upsert
 from touchline.plans.star import FocusInputs, LazyStar, Star, StarTables, build_star
 from touchline.schemas import LOAD_ORDER, MERGE_KEYS, UPDATE_COLUMNS, WAREHOUSE
-from touchline.sources.files import complete_attempt, new_attempt, path_exists
+from touchline.sources.files import complete_attempt, create_file, new_attempt, path_exists
 from touchline.sources.landed import Landed
 
 LOAD_WEEK = "load_week"
@@ -46,6 +47,10 @@ class IntegrityError(RuntimeError):
     """Merged tables break a key, not-null, length or foreign-key rule."""
 
 
+class RefreshConflict(RuntimeError):
+    """Another refresh committed the same version first."""
+
+
 class RefreshInterrupted(RuntimeError):
     """A refresh stopped before its commit (raised by ``stop_after``)."""
 
@@ -193,6 +198,29 @@ class RefreshOutcome:
     violations: DataFrame
 
 
+def batch_id(landed: Landed) -> str:
+    """Names what has landed: the rows of each table and the last call in it."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.max("request_seq"), F.lit(0)).alias("last")).first()
+             for df in (landed.api, landed.fixtures, landed.stats)]
+    return "-".join(f"{part['rows']}.{part['last']}" for part in parts)
+
+
+def last_call(landed: Landed) -> dt.datetime | None:
+    """When the newest call of the batch was made, in UTC."""
+    epoch = landed.api.agg(F.max(F.unix_timestamp("called_at"))).first()[0]
+    return None if epoch is None else dt.datetime.fromtimestamp(epoch, dt.timezone.utc)
+
+
+def _staging(spark: SparkSession, warehouse_dir: str, run_id: str) -> str:
+    """Where a run stages its tables: a new folder after each rejection, so
+    that corrected data is built again."""
+    staging, tries = os.path.join(warehouse_dir, "_staging", run_id), 1
+    while path_exists(spark, os.path.join(staging, "_rejected")):
+        tries += 1
+        staging = os.path.join(warehouse_dir, "_staging", f"{run_id}-{tries}")
+    return staging
+
+
 def refresh(spark: SparkSession, landed: Landed, warehouse_dir: str, team_id: int,
             load_time: dt.datetime, run_id: str | None = None, fail_on_violation: bool = True,
             stop_after: str | None = None) -> RefreshOutcome:
@@ -204,21 +232,25 @@ def refresh(spark: SparkSession, landed: Landed, warehouse_dir: str, team_id: in
     2. Merge them into the committed tables and write version N+1.
     3. Check integrity on the merged version; with violations and
        ``fail_on_violation`` the version stays uncommitted and
-       ``IntegrityError`` is raised.
-    4. Commit version N+1 with a marker naming ``run_id``.
-
-    A run whose ``run_id`` is already committed changes nothing.
+       ``IntegrityError`` is raised. The next run stages anew.
+    4. Commit version N+1 with a marker naming ``run_id``. If another
+       refresh has committed that version, ``RefreshConflict`` is raised
+       and a rerun merges into what it wrote.
+
+    ``run_id`` defaults to one derived from what has landed. A run whose
+    ``run_id`` is already committed changes nothing and reports the
+    violations of the committed tables.
     ``stop_after`` names a table after whose staging the run stops, to
     exercise restarts.
     """
-    run_id = run_id or load_time.strftime("%Y%m%dT%H%M%S")
+    run_id = run_id or batch_id(landed)
     version, _ = current_version(spark, warehouse_dir)
     commits = committed_versions(spark, warehouse_dir)
     if commits is not None and commits.where(F.col("run_id") == run_id).take(1):
         tables = read_warehouse(spark, warehouse_dir)
-        return RefreshOutcome(version, run_id, tables, violations(tables).limit(0))
+        return RefreshOutcome(version, run_id, tables, violations(tables))
 
-    staging = os.path.join(warehouse_dir, "_staging", run_id)
+    staging = _staging(spark, warehouse_dir, run_id)
     staged: dict[str, DataFrame] = {}
     inputs = FocusInputs(landed.api, landed.fixtures, landed.stats, team_id).materialize(
         spark, os.path.join(staging, "_inputs"))
@@ -247,11 +279,12 @@ def refresh(spark: SparkSession, landed: Landed, warehouse_dir: str, team_id: in
 
     found = violations(written)
     if fail_on_violation and found.take(1):
+        create_file(spark, os.path.join(staging, "_rejected"), "")
         raise IntegrityError(f"version {new_version} of {warehouse_dir} breaks integrity rules")
-    marker = spark.createDataFrame(
-        [(new_version, run_id, dt.datetime.now(dt.timezone.utc), counts, location)],
-        COMMIT_DDL)
-    marker.coalesce(1).write.json(os.path.join(warehouse_dir, "_commits", location))
+    marker = {"version": new_version, "run_id": run_id, "committed_at": dt.datetime.now(dt.timezone.utc).isoformat(),
+              "rows": counts, "location": location}
+    if not create_file(spark, os.path.join(warehouse_dir, "_commits", f"v{new_version:06d}.json"), json.dumps(marker)):
+        raise RefreshConflict(f"version {new_version} of {warehouse_dir} was committed by another refresh")
     return RefreshOutcome(new_version, run_id, written, found)
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +21,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file unless ``path`` exists; false if it does. The
+    file system decides between writers that try at once."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        stream = fs.create(p, False)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" in str(error.java_exception.getClass().getName()):
+            return False
+        raise
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    return True
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, os.path.join(path, "_SUCCESS"))
