@@ -83,10 +83,11 @@ def test_approx_distinct_players_within_tolerance_of_exact(spark, data_dir):
     assert rows and len(within) >= 0.95 * len(rows)
 
 
-def test_preceding_sum_split_equals_plain(spark):
+def test_preceding_sum_equals_one_window(spark):
     from touchline.operators.lookback import preceding_sum
     df = _series(spark).withColumn("v", F.coalesce(F.col("v"), F.lit(0)).cast("double"))
-    plain = preceding_sum(df, "k", ["t", "id"], "t", "v", "before", split=False).select("id", "before")
+    whole = Window.partitionBy("k").orderBy(F.col("t").asc_nulls_first(), "id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.select("id", F.coalesce(F.sum("v").over(whole), F.lit(0.0)).alias("before"))
     for bucket in (7, 300):
         split = preceding_sum(df, "k", ["t", "id"], "t", "v", "before", bucket_seconds=bucket).select("id", "before")
         assert sorted(split.collect()) == sorted(plain.collect())

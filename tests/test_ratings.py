@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
+from touchline.plans import ratings
 from touchline.plans.ratings import elo_ratings, rated_matches
 
 
 def _sequential(rows):
-    ratings, played = {}, {}
+    rated, played = {}, {}
     for _, _, home, away, s in sorted(rows, key=lambda r: (r[1] is not None, r[1], r[0])):
-        h, a = ratings.get(home, 1500.0), ratings.get(away, 1500.0)
+        h, a = rated.get(home, 1500.0), rated.get(away, 1500.0)
         change = 20 * (s - 1 / (1 + 10 ** ((a - h) / 400)))
-        ratings[home], ratings[away] = h + change, a - change
+        rated[home], rated[away] = h + change, a - change
         played[home] = played.get(home, 0) + 1
         played[away] = played.get(away, 0) + 1
-    return ratings, played
+    return rated, played
 
 
 def test_elo_matches_sequential_updates(spark, data_dir):
@@ -55,3 +58,24 @@ def test_match_ratings_add_up_to_final_ratings(spark, data_dir):
     assert all(abs(totals[t] - expected[t]) < 1e-6 for t in expected)
     first = min(per_match, key=lambda r: (r.kickoff_epoch, r.fixture_id))
     assert first.home_before == first.away_before == 1500.0
+
+
+def test_slices_carry_ratings_forward(spark):
+    """Several slices against one match at a time (invented scores)."""
+    pick = random.Random(8)
+    rows = []
+    for n in range(120):
+        home, away = pick.sample(range(4), 2)
+        rows.append((n, 1_600_000_000 + n // 2 * 800_000, home, away, pick.choice([0.0, 0.5, 1.0])))
+    matches = spark.createDataFrame(rows, "fixture_id bigint, kickoff_epoch bigint, home_team_id bigint, away_team_id bigint, s double")
+    folder = os.path.join(ratings.new_run_folder(spark, "elo-test"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ratings, "rated_matches", lambda feed: feed)
+        solved = ratings.solve_elo(spark, matches, folder=folder, slice_matches=30)
+    got = {r.team_id: (1500 + r.gain, r.matches) for r in ratings._final_ratings(solved).collect()}
+    expected, played = _sequential(rows)
+    assert {team: n for team, (_, n) in got.items()} == played
+    assert all(abs(got[team][0] - expected[team]) < 1e-6 for team in expected)
+    passes = [len([p for p in os.listdir(os.path.join(folder, d)) if p.startswith("step=")])
+              for d in os.listdir(folder) if d.startswith("slice=")]
+    assert len(passes) > 1 and max(passes) * 4 <= 30 + 4

@@ -14,7 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.plans import audit, league, model, players, ratings, reports, snapshots, star, warehouse
+from touchline.plans import (
+    audit, dashboard, history, league, model, players, ratings, reports, snapshots, star, warehouse)
 from touchline.plans.warehouse import LOAD_HOUR
 from touchline.schemas import LOAD_ORDER
 from touchline.session import new_run_folder
@@ -33,6 +34,15 @@ def _star(spark: SparkSession, folder: str, team_id: int) -> star.Star:
     return star.build_star(landed.api, landed.fixtures, landed.stats, team_id)
 
 
+def _shared_star(spark: SparkSession, folder: str, team_id: int) -> star.StarTables:
+    """The star tables for jobs that read all of them: their common inputs are
+    written once, and the raw feeds are not read again."""
+    landed = load_landed(spark, folder)
+    inputs = star.FocusInputs(landed.api, landed.fixtures, landed.stats, team_id).materialize(
+        spark, new_run_folder(spark, "star-inputs"))
+    return star.LazyStar(inputs)
+
+
 # --- landed calls -----------------------------------------------------------
 
 def unwrap_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,19 +186,21 @@ def team_record(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) ->
     return reports.team_record(_star(spark, folder, team_id), team_id)
 
 
-def result_distribution(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
-    """Played matches per outcome label, most frequent first."""
-    return reports.result_distribution(_star(spark, folder, team_id), team_id)
+def result_distribution(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
+                        season: str | None = None) -> DataFrame:
+    """Played matches per outcome label, most frequent first, optionally of one season."""
+    return reports.result_distribution(_star(spark, folder, team_id), team_id, season=season)
 
 
-def goal_trend(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
-    """Goals for and against per played match, oldest first."""
-    return reports.goal_trend(_star(spark, folder, team_id), team_id)
+def goal_trend(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM, season: str | None = None) -> DataFrame:
+    """Goals for and against per played match, oldest first, optionally of one season."""
+    return reports.goal_trend(_star(spark, folder, team_id), team_id, season)
 
 
-def goal_trend_long(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+def goal_trend_long(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
+                    season: str | None = None) -> DataFrame:
     """The goal trend in long form, one row per match and series."""
-    return reports.goal_trend_long(_star(spark, folder, team_id), team_id)
+    return reports.goal_trend_long(_star(spark, folder, team_id), team_id, season)
 
 
 def player_leaderboard(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
@@ -356,6 +368,17 @@ def position_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return audit.position_mismatch(landed.api, landed.stats)
 
 
+def player_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Club, name and position of every squad player over time, one row per version."""
+    return history.player_dimension_history(load_landed(spark, folder).api)
+
+
+def stats_fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished matches whose statistics are missing, incomplete or older than the final score."""
+    landed = load_landed(spark, folder)
+    return audit.stats_fetch_backlog(landed.fixtures, landed.stats)
+
+
 # --- warehouse loading -------------------------------------------------------------------
 
 def _write_new(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -406,12 +429,12 @@ def upsert_fact_gk_stat(spark: SparkSession, folder: str, team_id: int = FOCUS_T
 
 def warehouse_integrity_check(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
     """Key, not-null, length and foreign-key violations in the seven built tables."""
-    return warehouse.integrity_report(_star(spark, folder, team_id))
+    return warehouse.integrity_report(_shared_star(spark, folder, team_id))
 
 
 def load_row_counts(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
     """Rows of each table a refresh into an empty warehouse writes."""
-    return warehouse.row_counts(_star(spark, folder, team_id))
+    return warehouse.row_counts(_shared_star(spark, folder, team_id))
 
 
 def create_warehouse(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
@@ -423,7 +446,7 @@ def create_warehouse(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM
     database = database or f"touchline_{os.path.basename(location)}"
     names = catalog.create_warehouse(spark, database, location)
     catalog.create_warehouse(spark, database, location)
-    built = warehouse.staged_tables(_star(spark, folder, team_id))
+    built = warehouse.staged_tables(_shared_star(spark, folder, team_id))
     built["fact_match"] = warehouse.to_warehouse(
         "fact_match", warehouse.lookup_date_ids(built["fact_match"], built["dim_date"])
         .withColumn("created_at", F.current_timestamp()))
@@ -437,7 +460,7 @@ def staging_csv_roundtrip(spark: SparkSession, folder: str, team_id: int = FOCUS
     types, and report per table the rows written and read and whether the
     read-back equals what was written."""
     built = {n: df.select(*staging.staged_schema(n).fieldNames())
-             for n, df in warehouse.staged_tables(_star(spark, folder, team_id)).items()}
+             for n, df in warehouse.staged_tables(_shared_star(spark, folder, team_id)).items()}
     stage = new_run_folder(spark, "staging")
     # The written tables are materialised once so both sides of the
     # comparison read the same rows.
@@ -446,6 +469,26 @@ def staging_csv_roundtrip(spark: SparkSession, folder: str, team_id: int = FOCUS
     return warehouse.compare_tables(written, {n: staging.read_csv(spark, p, n) for n, p in paths.items()})
 
 
+def _stored(spark: SparkSession, folder: str, team_id: int) -> dict[str, DataFrame]:
+    """The warehouse after all weekly loads, written and read back."""
+    tables = _replayed(spark, folder, team_id)
+    tables["dim_date"] = _write_new(spark, tables["dim_date"], "stored/dim_date")
+    return {name: df if name == "dim_date" else _write_new(spark, df, f"stored/{name}") for name, df in tables.items()}
+
+
+def warehouse_drift(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Every difference between the warehouse after all weekly loads and a rebuild from the whole input."""
+    return history.warehouse_drift(_stored(spark, folder, team_id), _star(spark, folder, team_id).tables())
+
+
+def season_dashboard(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Store the warehouse, then publish the dashboard from it: the match
+    history per season choice and both leaderboards as files, and record,
+    goals and goal trend of every choice as rows."""
+    tables = warehouse.stored_star(_stored(spark, folder, team_id))
+    return dashboard.publish(tables, team_id, new_run_folder(spark, "dashboard"))
+
+
 def raw_feed_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four raw feeds as JSON Lines and return the lines written per feed."""
     out = new_run_folder(spark, "raw-feeds")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.latest import top_per_key
@@ -25,6 +25,11 @@ DEFAULT_BUCKET_SECONDS = 30 * 24 * 3600
 _NULL_BUCKET = -(2 ** 62)
 
 
+def time_bucket(time_col: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
+    """Number of the bucket that holds a time; rows without one come first."""
+    return F.coalesce(F.floor(F.col(time_col) / bucket_seconds), F.lit(_NULL_BUCKET)).cast("long")
+
+
 def trailing_window(df: DataFrame, key: str, order: Sequence[str], time_col: str, size: int,
                     aggregates: Mapping[str, tuple[str, str]],
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -35,8 +40,7 @@ def trailing_window(df: DataFrame, key: str, order: Sequence[str], time_col: str
     back = size - 1
     asc = [F.col(c).asc_nulls_first() for c in order]
     desc = [F.col(c).desc_nulls_last() for c in order]
-    rows = df.withColumn("_bucket", F.coalesce(F.floor(F.col(time_col) / bucket_seconds),
-                                               F.lit(_NULL_BUCKET)).cast("long"))
+    rows = df.withColumn("_bucket", time_bucket(time_col, bucket_seconds))
     if back > 0:
         buckets = (rows.select(key, "_bucket").distinct()
                    .withColumn("_bi", F.dense_rank().over(Window.partitionBy(key).orderBy("_bucket"))))
@@ -59,21 +63,15 @@ def trailing_window(df: DataFrame, key: str, order: Sequence[str], time_col: str
 
 
 def preceding_sum(df: DataFrame, key: str, order: Sequence[str], time_col: str, value: str,
-                  out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS, split: bool = True) -> DataFrame:
+                  out: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Sum of ``value`` over the rows of the same ``key`` strictly before
     each row in ``order`` (0 for a key's first row).
 
-    With ``split``, a running sum per (key, time bucket) plus, per bucket,
-    the total of the key's earlier buckets: the per-bucket totals are a
-    small table, so a key with a huge share of the rows is still spread
-    over its buckets. Without it, one running sum per key (fewer stages,
-    for inputs whose largest key fits one task)."""
+    A running sum per (key, time bucket), plus, per bucket, the total of the
+    key's earlier buckets: the per-bucket totals are a small table, so a key
+    with a huge share of the rows is still spread over its buckets."""
     asc = [F.col(c).asc_nulls_first() for c in order]
-    if not split:
-        whole = Window.partitionBy(key).orderBy(*asc).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(value).over(whole), F.lit(0.0)))
-    rows = df.withColumn("_bucket", F.coalesce(F.floor(F.col(time_col) / bucket_seconds),
-                                               F.lit(_NULL_BUCKET)).cast("long"))
+    rows = df.withColumn("_bucket", time_bucket(time_col, bucket_seconds))
     within = Window.partitionBy(key, "_bucket").orderBy(*asc).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0.0)))
     totals = rows.groupBy(key, "_bucket").agg(F.sum(value).alias("_total"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import FINAL_STATUSES, FINISHED_STATUSES, SQUAD_POSITION_CODES, position_code
 from touchline.operators.dedup import exact_distinct_count
 from touchline.operators.latest import first_per_key
-from touchline.plans.snapshots import fixture_rows, flatten_player_lines, squad_players
+from touchline.plans.snapshots import (
+    current_responses, current_snapshots, fixture_rows, flatten_player_lines, squad_players)
 from touchline.sources.responses import squad_elements
 
 
@@ -130,3 +131,23 @@ def squad_churn(api: DataFrame) -> DataFrame:
         F.size("ids").alias("players"),
         F.when(prev.isNotNull(), F.size(F.array_except("ids", prev))).alias("added"),
         F.when(prev.isNotNull(), F.size(F.array_except(prev, "ids"))).alias("removed"))
+
+
+def stats_fetch_backlog(feed: DataFrame, stats: DataFrame) -> DataFrame:
+    """Finished fixtures to fetch statistics for, with the first reason that
+    applies: none were fetched, a side has no players in them, or they are
+    older than the final score."""
+    finished = current_snapshots(feed).where((F.col("status") == "FT") & F.col("fixture_id").isNotNull())
+    final = fixture_rows(feed).where(F.col("status") == "FT").groupBy(
+        F.col("fixture_id").alias("of"), F.col("home_goals").alias("h"), F.col("away_goals").alias("a")).agg(
+        F.min("fetched_at").alias("final_since"))
+    listed = F.transform(F.filter("stats", lambda block: F.size(block["players"]) > 0), lambda block: block["team"]["id"])
+    fetched = current_responses(stats.select("fixture_id", "request_seq", "fetched_at", listed.alias("listed"))).select(
+        "fixture_id", F.col("fetched_at").alias("stats_fetched_at"), "listed", F.lit(True).alias("has_stats"))
+    judged = finished.join(final, (F.col("fixture_id") == F.col("of")) & F.col("home_goals").eqNullSafe(F.col("h"))
+                           & F.col("away_goals").eqNullSafe(F.col("a"))).join(fetched, "fixture_id", "left")
+    both = F.array_contains("listed", F.col("home_team_id")) & F.array_contains("listed", F.col("away_team_id"))
+    reason = (F.when(F.col("has_stats").isNull(), "missing").when(~F.coalesce(both, F.lit(False)), "incomplete")
+              .when(F.col("stats_fetched_at") < F.col("final_since"), "outdated"))
+    return judged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "fixture_id", "league_id", "season", "kickoff_text", "reason", "stats_fetched_at")

@@ -1,4 +1,4 @@
--- Cards per team and season, and the fixtures where the team has a current statistics block.
+-- Cards per team and season with player statistics, and the fixtures where the team has a current statistics block.
 WITH cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fixture.id
                  ORDER BY fetched_at DESC, request_seq DESC, "position") AS rn FROM fixture_feed) WHERE rn = 1),
@@ -18,6 +18,6 @@ cards AS (
 matches AS (
   SELECT b.b.team.id AS team_id, c.league.season AS season, count(DISTINCT b.fixture_id) AS matches
   FROM blocks b JOIN cur c ON c.fixture.id = b.fixture_id GROUP BY ALL)
-SELECT m.team_id, m.season, m.matches, coalesce(k.yellow, 0)::BIGINT AS yellow, coalesce(k.red, 0)::BIGINT AS red,
-       ((coalesce(k.yellow, 0) + coalesce(k.red, 0)) / m.matches)::DOUBLE AS cards_per_match
-FROM matches m LEFT JOIN cards k ON k.team_id IS NOT DISTINCT FROM m.team_id AND k.season IS NOT DISTINCT FROM m.season
+SELECT m.team_id, m.season, m.matches, k.yellow::BIGINT AS yellow, k.red::BIGINT AS red,
+       ((k.yellow + k.red) / m.matches)::DOUBLE AS cards_per_match
+FROM cards k JOIN matches m ON k.team_id = m.team_id AND k.season = m.season

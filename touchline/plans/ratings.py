@@ -12,9 +12,13 @@ one pass in order it is solved as a fixed point, which stays distributed:
   of the matches is still spread over many tasks);
 * starting from all changes 0, each pass recomputes every change from the
   previous pass's ratings. Changes of matches with no earlier dependency
-  are exact after one pass, those one step further after two, and so on,
-  and the small sensitivity of E damps the remaining error geometrically,
-  so the passes stop when no change moves by more than ``tolerance``.
+  are exact after one pass, those one step further after two, and so on;
+  the passes stop when no change moves by more than ``tolerance``.
+
+The number of passes grows with the matches a team plays, so the calendar is
+cut into slices in which no team plays many, and solved slice by slice: each
+starts from the ratings that the ones before it end with, and its passes read
+only its own matches.
 
 Each pass is written to the shared checkpoint folder, which cuts the plan
 lineage and lets a lost executor recompute only the current pass.
@@ -28,13 +32,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import FINISHED_STATUSES
-from touchline.operators.lookback import preceding_sum
+from touchline.operators.lookback import preceding_sum, time_bucket
 from touchline.plans.snapshots import current_snapshots
 from touchline.session import new_run_folder
 
-# Above this many matches for one team, per-team running sums are split by
-# time bucket so that the team is spread over several tasks.
-SPLIT_TEAM_ROWS = 2_000_000
+# Matches of one team after which a new calendar slice starts.
+SLICE_MATCHES = 200
 START_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
@@ -50,51 +53,62 @@ def rated_matches(feed: DataFrame) -> DataFrame:
     return cur.select("fixture_id", "kickoff_epoch", "home_team_id", "away_team_id", score.alias("s"))
 
 
-def _team_rows(matches: DataFrame) -> DataFrame:
+def _team_rows(matches: DataFrame, *keep: str) -> DataFrame:
     sides = F.array(F.struct(F.col("home_team_id").alias("team_id"), F.lit(1.0).alias("sign")),
                     F.struct(F.col("away_team_id").alias("team_id"), F.lit(-1.0).alias("sign")))
-    return matches.select("fixture_id", "kickoff_epoch", F.inline(sides))
+    return matches.select("fixture_id", "kickoff_epoch", *keep, F.inline(sides))
+
+
+def _slice_starts(team_rows: DataFrame, most: int) -> list[int]:
+    """First time bucket of every slice after the first: the busiest team of
+    each bucket adds up to at most ``most`` matches per slice, or the slice is
+    one bucket. There are as many buckets as the calendar has months."""
+    per_team = team_rows.groupBy("team_id", time_bucket("kickoff_epoch").alias("bucket")).count()
+    starts, played = [], 0
+    for bucket, busiest in per_team.groupBy("bucket").agg(F.max("count")).orderBy("bucket").collect():
+        if played and played + busiest > most:
+            starts.append(bucket)
+            played = 0
+        played += busiest
+    return starts
 
 
-def _ratings_before(team_rows: DataFrame, deltas: DataFrame, split: bool) -> DataFrame:
+def _ratings_before(team_rows: DataFrame, deltas: DataFrame) -> DataFrame:
     """Home and away ratings before each match under the given changes."""
     signed = team_rows.join(deltas.select("fixture_id", "d"), "fixture_id").withColumn("v", F.col("sign") * F.col("d"))
-    before = preceding_sum(signed, "team_id", ["kickoff_epoch", "fixture_id"], "kickoff_epoch", "v", "gain",
-                           split=split)
+    before = preceding_sum(signed, "team_id", ["kickoff_epoch", "fixture_id"], "kickoff_epoch", "v", "gain")
+    rating = F.col("start") + F.col("gain")
     return before.groupBy("fixture_id").agg(
-        (START_RATING + F.max(F.when(F.col("sign") > 0, F.col("gain")))).alias("home_before"),
-        (START_RATING + F.max(F.when(F.col("sign") < 0, F.col("gain")))).alias("away_before"))
+        F.max(F.when(F.col("sign") > 0, rating)).alias("home_before"),
+        F.max(F.when(F.col("sign") < 0, rating)).alias("away_before"))
 
 
 def _changes(matches: DataFrame, before: DataFrame, k: float) -> DataFrame:
     expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("away_before") - F.col("home_before")) / SCALE))
-    return matches.select("fixture_id", "s").join(before, "fixture_id").select(
-        "fixture_id", (k * (F.col("s") - expected)).alias("d"), "home_before", "away_before")
+    return matches.join(before, "fixture_id").select(
+        *matches.columns, (k * (F.col("s") - expected)).alias("d"), "home_before", "away_before")
 
 
-def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, tolerance: float = 1e-10,
-              folder: str | None = None, steps_per_pass: int = 4) -> DataFrame:
-    """Per rated match: the rating change ``d`` of the home side and both
-    sides' ratings before the match, at the fixed point."""
-    folder = folder or new_run_folder(spark, "elo")
-    matches_path = os.path.join(folder, "matches")
-    rated_matches(feed).write.parquet(matches_path)
-    matches = spark.read.parquet(matches_path)
+def _final_ratings(solved: DataFrame) -> DataFrame:
+    """Each team's gain over its matches in ``solved``, and their number."""
+    return _team_rows(solved, "d").groupBy("team_id").agg(
+        F.sum(F.col("sign") * F.col("d")).alias("gain"), F.count(F.lit(1)).alias("matches"))
+
+
+def _solve_slice(spark: SparkSession, matches: DataFrame, ratings: DataFrame, k: float, tolerance: float,
+                 folder: str, steps_per_pass: int) -> DataFrame:
     team_rows_path = os.path.join(folder, "team_rows")
-    _team_rows(matches).write.parquet(team_rows_path)
+    _team_rows(matches).join(ratings, "team_id", "left").withColumn(
+        "start", F.coalesce("rating", F.lit(START_RATING))).drop("rating").write.parquet(team_rows_path)
     team_rows = spark.read.parquet(team_rows_path)
     deltas = matches.select("fixture_id", F.lit(0.0).alias("d"))
-    sizes = team_rows.groupBy("team_id").count().agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("rows"), F.coalesce(F.max("count"), F.lit(0)).alias("largest")).first()
-    split = sizes["largest"] > SPLIT_TEAM_ROWS
-    # Exact after at most as many passes as there are matches; in practice
-    # the damping of E stops it after a few dozen.
-    # Several steps run in one written pass (fewer jobs); the check compares
-    # the pass's last step with the one before it.
-    for step in range(0, sizes["rows"] // 2 + 1, steps_per_pass):
+    # Exact after at most as many steps as there are matches. Several steps
+    # run in one written pass (fewer jobs); the check compares the pass's last
+    # step with the one before it.
+    for step in range(0, matches.count() + 1, steps_per_pass):
         previous = deltas
         for _ in range(steps_per_pass):
-            previous, deltas = deltas, _changes(matches, _ratings_before(team_rows, deltas, split), k)
+            previous, deltas = deltas, _changes(matches, _ratings_before(team_rows, deltas), k)
         moved = Observation(f"elo_step_{step}")
         compared = deltas.join(previous.select("fixture_id", F.col("d").alias("_old")), "fixture_id").observe(
             moved, F.coalesce(F.max(F.abs(F.col("d") - F.col("_old"))), F.lit(0.0)).alias("moved"))
@@ -106,24 +120,44 @@ def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, toleran
     return deltas
 
 
+def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, tolerance: float = 1e-10,
+              folder: str | None = None, steps_per_pass: int = 4, slice_matches: int = SLICE_MATCHES) -> DataFrame:
+    """The rated matches with the rating change ``d`` of the home side and
+    both sides' ratings before the match."""
+    folder = folder or new_run_folder(spark, "elo")
+    matches_path = os.path.join(folder, "matches")
+    rated_matches(feed).write.parquet(matches_path)
+    matches = spark.read.parquet(matches_path)
+    starts = _slice_starts(_team_rows(matches), slice_matches)
+    bucket = time_bucket("kickoff_epoch")
+    ratings = spark.createDataFrame([], "team_id bigint, rating double")
+    solved: DataFrame | None = None
+    for n, (first, after) in enumerate(zip([None, *starts], [*starts, None], strict=True)):
+        mine = matches if first is None else matches.where(bucket >= first)
+        mine = mine if after is None else mine.where(bucket < after)
+        part = os.path.join(folder, f"slice={n:05d}")
+        done = _solve_slice(spark, mine, ratings, k, tolerance, part, steps_per_pass)
+        solved = done if solved is None else solved.unionByName(done)
+        if after is not None:
+            gained = ratings.join(_final_ratings(done), "team_id", "full").select("team_id", (
+                F.coalesce("rating", F.lit(START_RATING)) + F.coalesce("gain", F.lit(0.0))).alias("rating"))
+            gained.write.parquet(os.path.join(part, "ratings"))
+            ratings = spark.read.parquet(os.path.join(part, "ratings"))
+    return solved
+
+
 def elo_ratings(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR,
                 tolerance: float = 1e-10) -> DataFrame:
     """Rating of every team after its last rated match, and its match count."""
-    solved = solve_elo(spark, feed, k, tolerance)
-    matches = rated_matches(feed)
-    rows = _team_rows(matches).join(solved.select("fixture_id", "d"), "fixture_id")
-    return rows.groupBy("team_id").agg(
-        (START_RATING + F.sum(F.col("sign") * F.col("d"))).alias("rating"),
-        F.count(F.lit(1)).alias("matches"))
+    return _final_ratings(solve_elo(spark, feed, k, tolerance)).select(
+        "team_id", (START_RATING + F.col("gain")).alias("rating"), "matches")
 
 
 def elo_match_ratings(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR,
                       tolerance: float = 1e-10) -> DataFrame:
     """Per rated match: both sides' ratings before kick-off, the home side's
     expected score and the rating change it received."""
-    solved = solve_elo(spark, feed, k, tolerance)
-    matches = rated_matches(feed).select("fixture_id", "kickoff_epoch", "home_team_id", "away_team_id")
     expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("away_before") - F.col("home_before")) / SCALE))
-    return matches.join(solved, "fixture_id").select(
+    return solve_elo(spark, feed, k, tolerance).select(
         "fixture_id", "kickoff_epoch", "home_team_id", "away_team_id", "home_before", "away_before",
         expected.alias("home_expected"), F.col("d").alias("home_change"))

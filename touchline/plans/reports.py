@@ -42,11 +42,13 @@ def match_list(star: StarTables, team_id: int) -> DataFrame:
             .orderBy(*newest_first()))
 
 
+def _of_season(rows: DataFrame, season: str | None) -> DataFrame:
+    return rows if season is None else rows.where(F.col("season") == season)
+
+
 def match_history(star: StarTables, team_id: int, season: str | None = None) -> DataFrame:
     """Match list with a printed score, optionally for one season."""
-    rows = focus_matches(star, team_id)
-    if season is not None:
-        rows = rows.where(F.col("season") == season)
+    rows = _of_season(focus_matches(star, team_id), season)
     return (rows.select("match_id", "full_date", "competition", "home_team",
                         score_label("home_goals", "away_goals").alias("score"), "away_team", "result")
             .orderBy(*newest_first()))
@@ -80,21 +82,22 @@ def team_record(star: StarTables, team_id: int) -> DataFrame:
     return per_season.unionByName(overall)
 
 
-def result_distribution(star: StarTables, team_id: int, labels: dict[str, str] | None = None) -> DataFrame:
-    played = focus_matches(star, team_id).where(F.col("result").isNotNull())
+def result_distribution(star: StarTables, team_id: int, labels: dict[str, str] | None = None,
+                        season: str | None = None) -> DataFrame:
+    played = _of_season(focus_matches(star, team_id), season).where(F.col("result").isNotNull())
     return (played.groupBy(result_label("result", labels).alias("label"))
             .agg(F.count(F.lit(1)).alias("matches"))
             .orderBy(F.col("matches").desc(), F.col("label")))
 
 
-def goal_trend(star: StarTables, team_id: int) -> DataFrame:
-    played = focus_matches(star, team_id).where(F.col("result").isNotNull())
+def goal_trend(star: StarTables, team_id: int, season: str | None = None) -> DataFrame:
+    played = _of_season(focus_matches(star, team_id), season).where(F.col("result").isNotNull())
     return (played.select("match_id", "full_date", "goals_for", "goals_against")
             .orderBy("full_date", "match_id"))
 
 
-def goal_trend_long(star: StarTables, team_id: int) -> DataFrame:
-    trend = goal_trend(star, team_id)
+def goal_trend_long(star: StarTables, team_id: int, season: str | None = None) -> DataFrame:
+    trend = goal_trend(star, team_id, season)
     return trend.unpivot(["match_id", "full_date"], ["goals_for", "goals_against"], "variable", "value")
 
 

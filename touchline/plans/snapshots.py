@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import match_date, outcome, utc_date_of_epoch
-from touchline.operators.dedup import drop_exact_copies
 from touchline.operators.flatten import explode_player_lines, unpivot_sides
 from touchline.operators.latest import first_per_key, number_within, rows_of_latest, top_per_key
 from touchline.sources.responses import squad_elements, team_elements
@@ -180,10 +179,11 @@ def stat_lines(stats: DataFrame, by: Sequence[str] = (), fixture_ids: DataFrame
 def flatten_player_lines(stats: DataFrame) -> DataFrame:
     """Every listed player of every statistics response, landed copies once.
 
-    Copies are removed on the response rows with a hash pre-pass, so the
-    exploded lines need no shuffle at all."""
-    lines = explode_player_lines(drop_exact_copies(stats), fields=[
-        "position", "minutes", "rating", "goals", "assists", "saves", "conceded", "yellow", "red"])
+    A response that landed twice has the same call number both times, so
+    copies are dropped among the narrow lines, by their place in the call."""
+    lines = explode_player_lines(stats, fields=[
+        "position", "minutes", "rating", "goals", "assists", "saves", "conceded", "yellow", "red"]).dropDuplicates(
+        ["request_seq", "block_index", "player_index"])
     return lines.select(
         "request_seq", F.col("block_index").cast("int"), F.col("player_index").cast("int"),
         "fixture_id", "team_id", "player_id", "player_name", "has_stats", "position",

@@ -355,7 +355,11 @@ def register_views(spark: SparkSession, warehouse_dir: str, prefix: str = "") ->
 def warehouse_star(spark: SparkSession, warehouse_dir: str) -> Star:
     """The committed tables in the shape the reports take: the match fact
     gets its match date back from the date dimension."""
-    t = read_warehouse(spark, warehouse_dir)
+    return stored_star(read_warehouse(spark, warehouse_dir))
+
+
+def stored_star(t: Mapping[str, DataFrame]) -> Star:
+    """Stored warehouse tables as a star for the reports."""
     matches = t["fact_match"].join(F.broadcast(t["dim_date"].select("date_id", "full_date")), "date_id", "left")
     return Star(dim_team=t["dim_team"], dim_venue=t["dim_venue"], dim_player=t["dim_player"],
                 dim_date=t["dim_date"], fact_match=matches,
