@@ -7,7 +7,8 @@ import tempfile
 
 from touchline.session import checkpoint_root, new_run_folder
 from touchline.sources.files import complete_attempt, is_complete, new_attempt
-from touchline.streaming.state_table import VersionedTable, replace_keys
+from touchline.streaming import state_table
+from touchline.streaming.state_table import ChangeLog
 
 
 def test_incomplete_attempts_are_ignored_and_never_replaced(spark):
@@ -24,22 +25,46 @@ def test_incomplete_attempts_are_ignored_and_never_replaced(spark):
     assert os.path.exists(os.path.join(broken, "part-0.parquet"))
 
 
-def test_versioned_table_replay_writes_a_second_attempt_with_the_same_rows(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="state-"), spark.range(0).schema)
-    table.write(0, spark.range(2))
-    table.write(1, replace_keys(table.read(before=1), spark.range(1, 4), ["id"]))
-    # The same batch again, as after a failure between the write and the checkpoint.
-    table.write(1, replace_keys(table.read(before=1), spark.range(1, 4), ["id"]))
-    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2, 3]
-    assert sorted(r.id for r in table.read(before=1).collect()) == [0, 1]
-    assert len(os.listdir(os.path.join(table.folder, "v=000000000001"))) == 2
+PAIRS = "g bigint, k bigint"
 
 
-def test_replace_keys_by_group_drops_rows_missing_from_the_new_group(spark):
-    current = spark.createDataFrame([(1, 1), (1, 2), (2, 5)], "g int, k int")
-    updates = spark.createDataFrame([(1, 3)], "g int, k int")
-    got = sorted(tuple(r) for r in replace_keys(current, updates, ["g", "k"], group_keys=["g"]).collect())
-    assert got == [(1, 3), (2, 5)]
+def _pairs(spark, *rows):
+    return spark.createDataFrame(rows, PAIRS)
+
+
+def _keys(spark, *keys):
+    return spark.createDataFrame([(k,) for k in keys], "g bigint")
+
+
+def test_a_replayed_batch_writes_a_second_attempt_with_the_same_rows(spark):
+    table = ChangeLog(spark, tempfile.mkdtemp(prefix="state-"), "g", _pairs(spark).schema)
+    assert table.read().collect() == []
+    table.write(0, _keys(spark, 0, 1), _pairs(spark, (0, 5), (1, 5)))
+    # The second batch comes twice, as after a failure between the write and the checkpoint.
+    for _ in range(2):
+        table.write(1, _keys(spark, 1, 2, 3), _pairs(spark, (1, 6), (2, 6), (3, 6)))
+    assert sorted(map(tuple, table.read().collect())) == [(0, 5), (1, 6), (2, 6), (3, 6)]
+    assert sorted(map(tuple, table.read(before=1).collect())) == [(0, 5), (1, 5)]
+    assert len(os.listdir(os.path.join(table.folder, "changes", "000000000001"))) == 2
+
+
+def test_a_batch_writes_only_the_keys_it_changed_and_replaces_all_their_rows(spark):
+    table = ChangeLog(spark, tempfile.mkdtemp(prefix="state-"), "g", _pairs(spark).schema)
+    table.write(0, _keys(spark, 1, 2, 3), _pairs(spark, (1, 1), (1, 2), (2, 5), (3, 7)))
+    table.write(1, _keys(spark, 1, 3), _pairs(spark, (1, 3)))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 3), (2, 5)]
+    written = spark.read.parquet(os.path.join(table.folder, "changes", "000000000001"))
+    assert sorted(r.key for r in written.collect()) == [1, 3]
+
+
+def test_the_whole_state_is_written_now_and_then(spark, monkeypatch):
+    monkeypatch.setattr(state_table, "COMPACT_AFTER", 2)
+    table = ChangeLog(spark, tempfile.mkdtemp(prefix="state-"), "g", _pairs(spark).schema)
+    for n in range(5):
+        table.write(n, _keys(spark, n, 0), _pairs(spark, (n, n)))
+    assert sorted(os.listdir(os.path.join(table.folder, "whole"))) == ["000000000001", "000000000003"]
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert sorted(map(tuple, table.read(before=1).collect())) == [(0, 0)]
 
 
 def test_work_folders_live_under_the_session_checkpoint_folder(spark):

@@ -5,8 +5,7 @@ Structured Streaming keeps the per-fixture state exactly once across
 restarts (checkpointed state store): landed copies are dropped by their
 (request_seq, position) key, and the aggregation keeps the newest
 snapshot by (fetched_at, request_seq, lowest position) and the number of
-distinct snapshots. Each micro-batch's changed fixtures are upserted into
-a versioned state table.
+distinct snapshots. Each micro-batch records the fixtures that it changed.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.streaming.state_table import VersionedTable, replace_keys
+from touchline.sources.files import new_attempt
+from touchline.streaming.state_table import ChangeLog
 
 STATE_SCHEMA = T.StructType([
     T.StructField("fixture_id", T.LongType()),
@@ -54,11 +54,14 @@ def run_fixture_state(spark: SparkSession, source_dir: str, state_dir: str, chec
         reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    table = VersionedTable(spark, state_dir, STATE_SCHEMA)
+    table = ChangeLog(spark, state_dir, "fixture_id", STATE_SCHEMA)
 
     def upsert_batch(updates: DataFrame, epoch: int) -> None:
-        current = table.read(before=epoch)
-        table.write(epoch, replace_keys(current, updates, ["fixture_id"]))
+        # Written once: every use of ``updates`` would run the stateful plan again.
+        path = new_attempt(f"{state_dir}_updates")
+        updates.write.parquet(path)
+        changed = spark.read.schema(STATE_SCHEMA).parquet(path).where(F.col("fixture_id").isNotNull())
+        table.write(epoch, changed.select("fixture_id"), changed)
 
     query = (fixture_state_updates(reader.parquet(source_dir)).writeStream
              .outputMode("update").option("checkpointLocation", checkpoint_dir)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.plans.star import build_player_facts, focus_fixture_ids
 from touchline.schemas import FACT_PLAYER_STAT, STAT_LINES_READ
 from touchline.sources.files import new_attempt
-from touchline.streaming.state_table import VersionedTable, replace_keys
+from touchline.streaming.state_table import ChangeLog
 
 FACT_SCHEMA = type(FACT_PLAYER_STAT)([f for f in FACT_PLAYER_STAT.fields if f.name != "stat_id"])
 
@@ -47,17 +47,16 @@ def run_stat_upsert(spark: SparkSession, fixtures: DataFrame, source_dir: str, f
         reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    table = VersionedTable(spark, fact_dir, FACT_SCHEMA)
+    table = ChangeLog(spark, fact_dir, "match_id", FACT_SCHEMA)
 
     def upsert_batch(updates: DataFrame, epoch: int) -> None:
-        outfield, _ = build_player_facts(fixtures, updates, team_id, fixture_ids=ids)
-        current = table.read(before=epoch)
-        replaced = replace_keys(current, outfield.select(*FACT_SCHEMA.fieldNames()),
-                                ["match_id", "player_id"], group_keys=["match_id"])
+        # Written once: every use of ``updates`` would run the stateful plan again.
+        path = new_attempt(f"{fact_dir}_updates")
+        updates.write.parquet(path)
+        newest = spark.read.schema(updates.schema).parquet(path)
+        outfield, _ = build_player_facts(fixtures, newest, team_id, fixture_ids=ids)
         # Fixtures whose newest response has no focus lines lose their rows.
-        gone = updates.select(F.col("fixture_id").alias("match_id")).join(
-            outfield.select("match_id"), "match_id", "left_anti")
-        table.write(epoch, replaced.join(gone, "match_id", "left_anti"))
+        table.write(epoch, newest.select("fixture_id"), outfield)
 
     query = (newest_responses(reader.parquet(source_dir), ids, team_id).writeStream
              .outputMode("update").option("checkpointLocation", checkpoint_dir)
