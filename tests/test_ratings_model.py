@@ -28,3 +28,10 @@ def test_predictions_are_probabilities_and_agree_with_the_evaluation(spark, data
         assert r.predicted in ("home_win", "draw", "away_win") and r.actual in ("home_win", "draw", "away_win")
     accuracy = sum(r.predicted == r.actual for r in rows) / len(rows)
     assert abs(accuracy - hold.accuracy) < 1e-9
+
+
+def test_without_matches_there_is_nothing_to_learn(spark, data_dir):
+    from touchline.plans.model import match_outcome_predictions
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "fixture_feed.parquet")).limit(0)
+    assert {r.matches for r in match_outcome_model(spark, feed).collect()} == {0}
+    assert match_outcome_predictions(spark, feed).count() == 0

@@ -108,11 +108,6 @@ def percentage(part: str | Column, whole: str | Column) -> Column:
     return F.coalesce(F.try_divide(col_or(part).cast("double"), col_or(whole)) * 100, F.lit(0.0))
 
 
-def flag(b: str | Column) -> Column:
-    """1 for true, 0 for false or NULL."""
-    return F.when(col_or(b), 1).otherwise(0)
-
-
 def json_nonempty(json_text: str | Column) -> Column:
     """True when the JSON text is a non-empty array or object."""
     j = col_or(json_text)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans import (
-    audit, dashboard, history, league, model, players, ratings, reports, snapshots, star, warehouse)
+    audit, dashboard, history, impact, league, model, players, ratings, reports, snapshots, star, warehouse)
 from touchline.plans.warehouse import LOAD_HOUR
 from touchline.schemas import LOAD_ORDER
 from touchline.session import new_run_folder
@@ -368,6 +368,12 @@ def position_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return audit.position_mismatch(landed.api, landed.stats)
 
 
+def player_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each player adds to the team's goal difference per 90 minutes."""
+    landed = load_landed(spark, folder)
+    return impact.player_impact(spark, landed.fixtures, landed.stats)
+
+
 def player_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """Club, name and position of every squad player over time, one row per version."""
     return history.player_dimension_history(load_landed(spark, folder).api)

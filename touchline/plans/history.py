@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.latest import first_per_key
-from touchline.schemas import LOAD_ORDER, MERGE_KEYS, SQUAD_ELEMENT_DDL
-from touchline.sources.responses import response_elements
+from touchline.schemas import LOAD_ORDER, MERGE_KEYS
+from touchline.sources.responses import squad_elements
 
 
 def player_dimension_history(api: DataFrame) -> DataFrame:
     """One row per version of a squad player: as long as consecutive squad
     calls list the player with the same club, name and position, the version
     lasts. The last one stays open."""
-    squads = response_elements(api, "players/squads", SQUAD_ELEMENT_DDL)
-    listed = squads.select(
+    listed = squad_elements(api).select(
         "request_seq", "called_at", "position", F.col("element.team.id").alias("team_id"),
         F.posexplode("element.players").alias("place", "player")).select(
         "request_seq", "called_at", "position", "place", F.col("player.id").alias("player_id"),

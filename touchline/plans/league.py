@@ -51,8 +51,10 @@ def home_away_split(feed: DataFrame) -> DataFrame:
 
 
 def head_to_head(feed: DataFrame) -> DataFrame:
-    """All-time record of every pair of teams that met, lower id first."""
-    cur = current_snapshots(feed).where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull())
+    """All-time record of every pair of teams that met, lower id first. A match
+    with an unknown team belongs to no pair."""
+    cur = current_snapshots(feed).where(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()
+                                        & F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
     a_home = F.col("home_team_id") <= F.col("away_team_id")
     pairs = cur.select(
         F.least("home_team_id", "away_team_id").alias("team_a"),

@@ -72,7 +72,10 @@ def fit_outcome_model(spark: SparkSession, feed: DataFrame, holdout: float = 0.2
     path = new_run_folder(spark, "outcome-features")
     match_features(spark, feed).write.parquet(path)
     data = spark.read.parquet(path)
-    cutoff = data.approxQuantile("kickoff_epoch", [1.0 - holdout], 0.001)[0]
+    cutoffs = data.approxQuantile("kickoff_epoch", [1.0 - holdout], 0.001)
+    if not cutoffs:  # no rated matches: nothing to learn or to hold out
+        return None, data, data, data, None
+    cutoff = cutoffs[0]
     train = data.where(F.col("kickoff_epoch") <= cutoff)
     test = data.where(F.col("kickoff_epoch") > cutoff)
     pipeline = Pipeline(stages=[
@@ -111,6 +114,10 @@ def match_outcome_predictions(spark: SparkSession, feed: DataFrame, holdout: flo
     """Per held-out match: the model's probabilities of a home win, a draw
     and an away win, the predicted outcome and the actual one."""
     model, _, _, test, _ = fit_outcome_model(spark, feed, holdout)
+    if model is None:
+        return spark.createDataFrame([], (
+            "fixture_id bigint, home_team_id bigint, away_team_id bigint, p_home_win double, p_draw double, "
+            "p_away_win double, predicted string, actual string"))
     probs = vector_to_array("probability")
     names = F.array(*[F.lit(o) for o in OUTCOMES])
     scored = model.transform(test)

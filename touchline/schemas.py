@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-LANDED_TABLES = ("api_responses", "fixture_feed", "player_stat_feed")
-
 # Envelope of every successful call body; ``errors`` is kept as JSON text
 # because the feed sends either an empty array or an object of messages.
 ENVELOPE_DDL = "errors string, response array<string>"
@@ -137,10 +135,6 @@ MERGE_KEYS = {
     "fact_gk_stat": ("match_id", "player_id"),
 }
 
-# Primary keys as the warehouse declares them; the date dimension is keyed
-# by its surrogate and merged by its natural key.
-PRIMARY_KEYS = {**MERGE_KEYS, "dim_date": ("date_id",)}
-
 NOT_NULL = {
     "dim_team": ("team_name",),
     "dim_player": ("full_name",),

@@ -52,8 +52,8 @@ def team_elements(api: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def squad_elements(api: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed elements of successful ``players/squads`` calls without errors."""
-    return response_elements(api, "players/squads", SQUAD_ELEMENT_DDL, skip_error_calls=True, keep=keep)
+    """Typed elements of successful ``players/squads`` calls."""
+    return response_elements(api, "players/squads", SQUAD_ELEMENT_DDL, keep=keep)
 
 
 def unwrap_responses(api: DataFrame) -> DataFrame:
