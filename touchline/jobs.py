@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans import (
-    audit, dashboard, history, impact, league, model, players, ratings, reports, snapshots, star, warehouse)
+    archive, audit, dashboard, history, impact, league, model, players, ratings, reports, snapshots, star, warehouse)
 from touchline.plans.warehouse import LOAD_HOUR
 from touchline.schemas import LOAD_ORDER
 from touchline.session import new_run_folder
 from touchline.sources import catalog, feeds, responses, staging
-from touchline.sources.landed import load_landed
+from touchline.sources.landed import Landed, load_landed
 from touchline.streaming import fixture_state, stat_upsert
 
 FOCUS_TEAM = 77
@@ -482,6 +482,25 @@ def _stored(spark: SparkSession, folder: str, team_id: int) -> dict[str, DataFra
     return {name: df if name == "dim_date" else _write_new(spark, df, f"stored/{name}") for name, df in tables.items()}
 
 
+def archive_replay(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Write the landed feeds as an archive of weekly JSON files, load every
+    week from those files alone, store the final tables, and log what each week
+    inserted, changed and left in each table."""
+    landed = load_landed(spark, folder)
+    target = new_run_folder(spark, "archive")
+    archive.write_archive(landed, target)
+
+    def ddl(df: DataFrame, *without: str) -> str:
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name not in without)
+
+    replayed = archive.read_archive(spark, target, ddl(landed.fixtures, "request_seq", "fetched_at", "position"),
+                                    ddl(landed.stats, "request_seq", "fetched_at"))
+    read = Landed(**{name: _write_new(spark, df, f"archive-read/{name}") for name, df in vars(replayed).items()})
+    for name, df in warehouse.replay_history(read, team_id).items():
+        _write_new(spark, df, f"archive-warehouse/{name}")
+    return archive.load_log(read, team_id)
+
+
 def warehouse_drift(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
     """Every difference between the warehouse after all weekly loads and a rebuild from the whole input."""
     return history.warehouse_drift(_stored(spark, folder, team_id), _star(spark, folder, team_id).tables())
