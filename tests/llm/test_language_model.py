@@ -53,6 +53,19 @@ def test_scores(spark, documents):
     assert len({row.log_likelihood for row in scored if row.n_tokens}) == 1
 
 
+def test_words_of_one_token_are_told_apart(spark, documents):
+    # Invented words; the second one has the token of the first.
+    token = model.tokens(["often"])[0][0]
+    rare = next(word for word in (f"zq{k}" for k in range(100_000)) if model.tokens([word])[0][0] == token)
+    docs = documents([(1, "often"), (2, rare), *((i, "often") for i in range(3, 102))])
+    weights = model.untrained(np.ones(model.DIGIT ** 2))
+    found = {row.doc_id: row.log_likelihood for row in model.score(docs, weights).collect()}
+    assert found[1] - found[2] == pytest.approx(np.log(100))
+    held_out = model.score(documents([(1, "often"), (2, rare)]), weights, model.word_counts(docs.where("doc_id <> 2")))
+    found = {row.doc_id: row.log_likelihood for row in held_out.collect()}
+    assert found[1] - found[2] == pytest.approx(np.log(100))
+
+
 def test_no_rows(spark, documents):
     docs = documents([])
     assert model.score(docs, model.train(docs)).count() == 0

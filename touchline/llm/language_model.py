@@ -1,11 +1,16 @@
 """Scoring documents by pseudo-likelihood: how well each word is predicted
 from the words on both sides of it.
 
-Words are hashed to a fixed number of tokens, written as two digits. A small
-network reads the digits of the neighbours and predicts the first digit of the
-word in the middle, then the second given the first. It is trained in numpy on
-every document once: documents are dealt at random to tasks, each task trains
-on its share, and the weights are averaged after every round.
+A word is predicted in two steps: its class from the neighbours, then the word
+within its class from how often each word occurs. The table of words has all
+words of the corpus and grows with it.
+
+Classes are a fixed number of tokens that words are hashed to, written as two
+digits. A small network reads the digits of the neighbours and predicts the
+first digit of the word in the middle, then the second given the first. It is
+trained in numpy on every document once: documents are dealt at random to
+tasks, each task trains on its share, and the weights are averaged after every
+round.
 """
 
 from __future__ import annotations
@@ -15,13 +20,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from touchline.llm.hashing import U64, word_hashes, word_spans
+from touchline.llm.hashing import word_hashes, word_spans
+from touchline.llm.packing import expand, squeeze
 from touchline.llm.tables import slices, stored, table
 
-#: Values of a digit; there are as many tokens as its square.
+#: Values of a digit, a power of two; there are as many tokens as its square.
 DIGIT = 32
 #: Neighbours on each side.
 REACH = 2
@@ -68,14 +76,20 @@ def untrained(counts: np.ndarray) -> Weights:
         np.zeros(_SHAPES.second, np.float32), np.log(share / share.sum(1, keepdims=True)).astype(np.float32))
 
 
-def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of all texts in a row, and where each text's end. Words are
-    divided by ASCII white space; the case of A-Z makes no difference."""
+def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in a row, and where each text's end.
+    Words are divided by ASCII white space; the case of A-Z makes no difference."""
     coded = [(text or "").encode().lower() for text in texts]
     data = np.frombuffer(b" ".join(coded), np.uint8)
     starts, ends = word_spans(data)
-    found = (word_hashes(data, starts, ends) % U64(DIGIT * DIGIT)).astype(np.int64)
-    return found, np.searchsorted(starts, np.cumsum([len(c) + 1 for c in coded], dtype=np.int64))
+    return (word_hashes(data, starts, ends).view(np.int64),
+            np.searchsorted(starts, np.cumsum([len(c) + 1 for c in coded], dtype=np.int64)))
+
+
+def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The token of each word, and where each text's end."""
+    found, ends = words(texts)
+    return found & (DIGIT * DIGIT - 1), ends
 
 
 def neighbours(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -217,24 +231,71 @@ def train(docs: DataFrame, text_col: str = "text") -> Weights:
     return weights
 
 
-def score(docs: DataFrame, weights: Weights, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_tokens``, ``log_likelihood`` (the sum over all tokens)
+def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``word`` (its hash) and ``n`` of every distinct word in all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _BATCH_BYTES):
+            found = np.unique(words(batch.column("text").to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), names=["word", "n"])
+
+    return stored(docs.select(F.col(text_col).alias("text")).mapInArrow(count, "word long, n long").groupBy("word").agg(
+        F.sum("n").alias("n")), "language-model-words")
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Texts in blocks, each with its distinct words, so that a word's count
+    is looked up once per block. ``places`` are those of the texts' words in
+    ``words``."""
+    schema = docs.select(F.lit(0).cast("long").alias("block"), F.array("id").alias("ids")).schema.add(
+        "sizes", "binary").add("places", "binary").add("words", ArrayType(LongType()))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in slices(batches, "text", _BATCH_BYTES):
+            found, ends = words(batch.column("text").to_pylist())
+            distinct, places = np.unique(found, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.ListArray.from_arrays([0, batch.num_rows], batch.column("id")),
+                 pa.array([squeeze(np.diff(ends, prepend=0))]), pa.array([squeeze(places.astype(np.int32))]),
+                 pa.ListArray.from_arrays([0, len(distinct)], pa.array(distinct))], names=schema.names)
+            block += 1
+
+    return stored(docs.mapInArrow(encode, schema), "language-model-blocks")
+
+
+def score(docs: DataFrame, weights: Weights, counts: DataFrame | None = None, id_col: str = "doc_id",
+          text_col: str = "text") -> DataFrame:
+    """``id_col``, ``n_tokens``, ``log_likelihood`` (the sum over all words)
     and ``mean_log_likelihood`` of every row.
 
-    A null or empty text has no tokens, a sum of 0 and no mean. Repeated rows
-    get equal scores. Other columns are not read.
+    ``counts`` are the ``word_counts`` that words are predicted by within their
+    class, those of ``docs`` if not given. All words that are not among them
+    share what a word seen once has. A null or empty text has no tokens, a sum
+    of 0 and no mean. Repeated rows get equal scores. Other columns are not read.
     """
     schema = docs.select(F.col(id_col)).schema.add("n_tokens", "long").add("log_likelihood", "double")
+    counts = word_counts(docs, text_col) if counts is None else counts
+    per_token = np.ones(DIGIT * DIGIT)
+    for token, n in counts.groupBy(F.col("word").bitwiseAND(DIGIT * DIGIT - 1)).agg(F.sum("n")).collect():
+        per_token[token] += n
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _BATCH_BYTES):
-            found, ends = tokens(batch.column("text").to_pylist())
-            running = np.concatenate([[0.0], np.cumsum(log_probabilities(weights, found, ends))])
-            sizes = np.diff(ends, prepend=0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), pa.array(running[ends] - running[ends - sizes])], names=schema.names)
-
-    scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(measure, schema)
+        for batch in batches:
+            for ids, sizes, places, distinct, known in zip(*map(batch.column, range(5)), strict=True):
+                sizes, places = expand(sizes.as_py(), np.int64), expand(places.as_py(), np.int32)
+                distinct, times = distinct.values.to_numpy(), np.ones(len(distinct))
+                if known.is_valid:
+                    times[np.searchsorted(distinct, known.values.field("word"))] = known.values.field("n")
+                token, ends = distinct & (DIGIT * DIGIT - 1), np.cumsum(sizes)
+                each = log_probabilities(weights, token[places], ends) + np.log(times / per_token[token])[places]
+                running = np.concatenate([[0.0], np.cumsum(each)])
+                yield pa.RecordBatch.from_arrays(
+                    [ids.values, pa.array(sizes), pa.array(running[ends] - running[ends - sizes])], names=schema.names)
+
+    blocks = _blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    known = blocks.select("block", F.explode("words").alias("word")).join(counts, "word").groupBy("block").agg(
+        F.collect_list(F.struct("word", "n")).alias("known"))
+    scored = blocks.join(known, "block", "left").select("ids", "sizes", "places", "words", "known").mapInArrow(measure, schema)
     return scored.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0)))
 
 
