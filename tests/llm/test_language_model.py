@@ -66,6 +66,12 @@ def test_words_of_one_token_are_told_apart(spark, documents):
     assert found[1] - found[2] == pytest.approx(np.log(100))
 
 
+def test_copies_are_dealt_to_all_rounds(documents):
+    draws = [row.draw for row in model._examples(documents([(i // 2, "one text") for i in range(100)])).collect()]
+    assert len(set(draws)) == 100
+    assert {draw % model.ROUNDS for draw in draws} == set(range(model.ROUNDS))
+
+
 def test_no_rows(spark, documents):
     docs = documents([])
     assert model.score(docs, model.train(docs)).count() == 0

@@ -174,7 +174,8 @@ def _examples(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("draw"), pa.array([part.tobytes() for part in parts], pa.binary())], names=["draw", "tokens"])
 
-    return stored(docs.select(F.xxhash64("text").alias("draw"), "text").mapInArrow(
+    # By place, not by text, so that copies of one text spread as well.
+    return stored(docs.select(F.xxhash64(F.monotonically_increasing_id()).alias("draw"), "text").mapInArrow(
         encode, "draw long, tokens binary").repartition("draw"), "language-model-examples")
 
 
