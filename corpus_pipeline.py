@@ -30,10 +30,15 @@ def keep_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
-    Rows that share an id are one document."""
-    others = near_duplicates.similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, the one with the smallest
+    id. Rows are told apart by a number of their own, since ids can be missing
+    or stand for several texts."""
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("number")), "corpus-rows")
+    groups = stored(near_duplicates.similar_documents(rows.select("number", "doc.text"), id_col="number"), "corpus-groups")
+    first = groups.join(rows.select("number", "doc.doc_id"), "number").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "number")).alias("first")).select("first.number")
+    others = groups.select("number").join(first, "number", "left_anti")
+    return rows.join(others, "number", "left_anti").select("doc.*")
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -47,6 +47,16 @@ def test_stages(spark, folder):
     assert left[2][1].text == _prose(200, 1)
 
 
+def test_one_row_of_each_text_stays_whole(spark, documents):
+    # Invented texts. The second text of id 3 is a near copy of document 2; its first is like no other.
+    twice, nameless, near, other = (_prose(200, seed) for seed in (10, 11, 12, 13))
+    docs = documents([(1, twice), (1, twice), (None, nameless), (None, nameless), (3, other), (3, f"{near} end"), (2, near)])
+    for stage in (corpus_pipeline.keep_one_of_each, corpus_pipeline.cut_passages):
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "test")
+        assert sorted(((row.doc_id, row.text) for row in docs.collect()), key=str) == sorted(
+            [(1, twice), (None, nameless), (2, near), (3, other)], key=str)
+
+
 def test_run(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert {row.doc_id for row in rows} <= {1, 2, 4, 5} and rows
