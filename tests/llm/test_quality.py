@@ -62,6 +62,14 @@ def test_verdicts(spark, documents):
     assert verdicts["encoded"] == verdicts["runes"] == (False, True)
 
 
+def test_monotonous_text_is_outside_at_any_length(spark):
+    sizes = [7_300, 100_000, 1_000_000, 50_000_000]
+    signals = spark.createDataFrame([("en", n, 4.0, 0.0, entropy) for n in sizes for entropy in (5.5, 8.0)],
+                                    "lang string, n_tokens long, chars_per_token double, byte_share double, token_entropy double")
+    judged = signals.select("token_entropy", quality.outside_bands().alias("outside")).collect()
+    assert [row.outside for row in judged] == [row.token_entropy == 5.5 for row in judged]
+
+
 def test_good_documents_are_kept(spark, data_dir):
     """Of the labelled documents that pass the rules on words, good ones stay."""
     judged = quality.document_quality(spark, f"{data_dir}/sf0.01").where("NOT base_failed")

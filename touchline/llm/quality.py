@@ -46,8 +46,10 @@ BANDS = {
 }
 
 #: Token entropy of prose, in bits, as a polynomial in the binary logarithm of
-#: its number of tokens; lowest power first.
+#: its number of tokens; lowest power first. It holds up to its peak, and
+#: longer texts are measured against that.
 PROSE_ENTROPY = (2.063, 0.7638, -0.02975)
+_PEAK = -PROSE_ENTROPY[1] / (2 * PROSE_ENTROPY[2])
 
 
 class Repetition(NamedTuple):
@@ -138,7 +140,7 @@ def base_failed(least_words: int = 50, most_repeat_percent: int = 50) -> Column:
 
 def outside_bands(bands: Mapping[str | None, Band] = BANDS) -> Column:
     """Whether the vocabulary fits a text worse than its language allows."""
-    size = F.log2(F.greatest(F.col("n_tokens"), F.lit(1)))
+    size = F.least(F.log2(F.greatest(F.col("n_tokens"), F.lit(1))), F.lit(_PEAK))
     deficit = sum(c * F.pow(size, F.lit(i)) for i, c in enumerate(PROSE_ENTROPY)) - F.col("token_entropy")
 
     def outside(band: Band) -> Column:
