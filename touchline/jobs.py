@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans import (
-    archive, audit, dashboard, history, impact, league, model, players, ratings, reports, snapshots, star, warehouse)
+    archive, audit, dashboard, fact_months, history, impact, league, model, players, ratings, reports, snapshots, star, warehouse)
 from touchline.plans.warehouse import LOAD_HOUR
 from touchline.schemas import LOAD_ORDER
 from touchline.session import new_run_folder
@@ -501,6 +501,14 @@ def archive_replay(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM)
     return archive.load_log(read, team_id)
 
 
+def incremental_fact_load(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Load every weekly batch into facts stored by match month, and list the
+    months that each week wrote with the rows they then held."""
+    batches = warehouse.weekly_star(load_landed(spark, folder), team_id).tables()
+    return fact_months.load_history(spark, new_run_folder(spark, "fact-months"), {
+        name: _write_new(spark, batches[name], f"fact-batches/{name}") for name in fact_months.FACTS})
+
+
 def warehouse_drift(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
     """Every difference between the warehouse after all weekly loads and a rebuild from the whole input."""
     return history.warehouse_drift(_stored(spark, folder, team_id), _star(spark, folder, team_id).tables())
