@@ -32,6 +32,9 @@ TOP = 10
 #: Text per shard, and text of queries answered in one pass over the index.
 SHARD_BYTES, QUERY_BYTES = 16 << 20, 4 << 20
 
+#: Shards that one task searches, one after the other.
+SHARDS_PER_TASK = 4
+
 #: Postings per block.
 BLOCK = 64
 
@@ -284,7 +287,8 @@ def _answers(index: DataFrame, asked: pa.Table, scorer: Scorer, top: int) -> Dat
              pa.array(np.concatenate([b.scores for b in best] or [np.zeros(0, np.int64)]))], names=["query", "doc_id", "score"])
 
     last = np.iinfo(np.int64).max
-    needed = lists.unionByName(index.where("term IS NULL")).repartition("shard").sortWithinPartitions("shard")
+    shards = index.where("term IS NULL")
+    needed = lists.unionByName(shards).repartition(-(-shards.count() // SHARDS_PER_TASK) or 1, "shard").sortWithinPartitions("shard")
     heaps = needed.mapInArrow(answer, "query long, doc_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     names = spark.createDataFrame(pa.table({"query": np.arange(asked.num_rows), "item": asked.column("item")}))
