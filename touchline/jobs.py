@@ -21,7 +21,7 @@ from touchline.schemas import LOAD_ORDER
 from touchline.session import new_run_folder
 from touchline.sources import catalog, feeds, responses, staging
 from touchline.sources.landed import Landed, load_landed
-from touchline.streaming import fixture_state, stat_upsert
+from touchline.streaming import fixture_state, stat_upsert, warehouse_stream
 
 FOCUS_TEAM = 77
 FOCUS_LEAGUE = 100
@@ -596,6 +596,20 @@ def stream_stat_upsert(spark: SparkSession, folder: str, team_id: int = FOCUS_TE
                                        file_pattern="player_stat_feed.parquet")
 
 
+def stream_warehouse_refresh(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """Stream all three feeds into the club's seven tables from a fresh
+    checkpoint, and list every stored value."""
+    landed, run = load_landed(spark, folder), new_run_folder(spark, "stream-warehouse")
+
+    def stream(name: str, table: DataFrame) -> DataFrame:
+        return spark.readStream.schema(table.schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+    stored = warehouse_stream.stream_warehouse(
+        stream("api_responses", landed.api), stream("fixture_feed", landed.fixtures), stream("player_stat_feed", landed.stats),
+        f"{run}/warehouse", f"{run}/checkpoint", team_id)
+    return warehouse_stream.table_values(stored)
+
+
 # --- ratings and models -------------------------------------------------------------
 
 def elo_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -236,7 +236,12 @@ def current_squads(api: DataFrame, by: Sequence[str] = (), team_id: int | None =
     if team_id is not None:
         els = els.where(F.col("team_id") == team_id)
     latest = first_per_key(els, [*by, "team_id"], [F.col("request_seq").desc(), F.col("position")])
-    players = latest.select(*by, "team_id", "request_seq",
+    return squad_members(latest, by)
+
+
+def squad_members(elements: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The players that squad elements (one per team) list, each once."""
+    players = elements.select(*by, "team_id", "request_seq",
                             F.posexplode("players").alias("list_position", "p"))
     players = players.select(
         *by, "team_id", "request_seq", F.col("p.id").alias("player_id"), F.col("p.name").alias("name"),
