@@ -270,6 +270,16 @@ def rolling_goal_average(spark: SparkSession, folder: str) -> DataFrame:
     return league.rolling_goal_average(load_landed(spark, folder).fixtures)
 
 
+def team_record_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's record by competition, season and side, with all subtotals."""
+    return league.team_record_subtotals(load_landed(spark, folder).fixtures)
+
+
+def result_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest winning, unbeaten and winless run of every team."""
+    return league.result_runs(load_landed(spark, folder).fixtures)
+
+
 def referee_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Matches and goals per referee over finished matches."""
     return league.referee_summary(load_landed(spark, folder).fixtures)
@@ -379,6 +389,12 @@ def player_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.player_dimension_history(load_landed(spark, folder).api)
 
 
+def player_lines_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player line with the player's club, name and position at kick-off."""
+    landed = load_landed(spark, folder)
+    return history.player_lines_as_of(landed.api, landed.fixtures, landed.stats)
+
+
 def stats_fetch_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Finished matches whose statistics are missing, incomplete or older than the final score."""
     landed = load_landed(spark, folder)

@@ -8,7 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.as_of import as_of_join
 from touchline.operators.latest import first_per_key
+from touchline.plans.players import current_match_lines
+from touchline.plans.snapshots import current_snapshots
 from touchline.schemas import LOAD_ORDER, MERGE_KEYS
 from touchline.sources.responses import squad_elements
 
@@ -36,6 +39,19 @@ def player_dimension_history(api: DataFrame) -> DataFrame:
         F.lead("valid_from").over(Window.partitionBy("player_id").orderBy("version")).alias("valid_to"), "listings")
 
 
+def player_lines_as_of(api: DataFrame, feed: DataFrame, stats: DataFrame) -> DataFrame:
+    """Every player line with the player's club, name and position at kick-off.
+    They are NULL for players that no squad had listed by then."""
+    kickoff = F.timestamp_seconds("kickoff_epoch")
+    lines = current_match_lines(stats).select("fixture_id", "player_id", F.col("team_id").alias("line_team_id")).join(
+        current_snapshots(feed).select("fixture_id", kickoff.alias("kickoff")), "fixture_id").select(
+        "fixture_id", "player_id", "kickoff", "line_team_id")
+    versions = player_dimension_history(api).withColumnRenamed("team_id", "club_id")
+    last = feed.agg(F.max(F.timestamp_seconds("fixture.timestamp"))).first()[0]
+    return as_of_join(lines, versions, "player_id", "kickoff", "valid_from", "valid_to", "version",
+                      ["club_id", "full_name", "position"], last)
+
+
 def _differences(name: str, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     keys = list(MERGE_KEYS[name])
     common = [c for c in stored.columns if c in rebuilt.columns and c not in keys]

@@ -3,12 +3,12 @@ form and rolling goal averages, all from the current fixture states."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import FINAL_STATUSES, FINISHED_STATUSES, percentage
 from touchline.operators.latest import number_within, top_per_key
-from touchline.operators.lookback import trailing_window
+from touchline.operators.lookback import time_bucket, trailing_window
 from touchline.plans.snapshots import current_snapshots, team_match_rows
 
 
@@ -131,3 +131,56 @@ def league_form_table(feed: DataFrame, games: int = 5) -> DataFrame:
     return number_within(table, ["league_id", "season"],
                          [F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(),
                           F.col("team_id").asc()], "rank")
+
+
+def team_record_subtotals(feed: DataFrame) -> DataFrame:
+    """Every team's record by competition, season and side, with all subtotals.
+    ``totalled`` adds 4, 2 and 1 for the columns that a row sums over, which tells
+    a total from a missing competition or season."""
+    cells = team_match_rows(feed).where(F.col("result").isNotNull()).groupBy("team_id", "league_id", "season", "side").agg(
+        F.count(F.lit(1)).alias("played"), *(F.count_if(F.col("result") == r).alias(c) for r, c in (
+            ("W", "wins"), ("D", "draws"), ("L", "losses"))),
+        F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"))
+    kept = ["league_id", "season", "side"]
+    sets = [["team_id", *(c for i, c in enumerate(kept) if way >> i & 1)] for way in range(8)]
+    sums = ["played", "wins", "draws", "losses", "goals_for", "goals_against"]
+    return cells.groupingSets([[F.col(c) for c in s] for s in sets], "team_id", *kept).agg(
+        F.grouping_id().cast("int").alias("totalled"), *(F.sum(c).cast("bigint").alias(c) for c in sums)).select(
+        "team_id", *kept, "totalled", *sums)
+
+
+#: Which results keep each kind of run going.
+RUNS = {"winning": ("W",), "unbeaten": ("W", "D"), "winless": ("D", "L")}
+
+
+def result_runs(feed: DataFrame) -> DataFrame:
+    """Longest winning, unbeaten and winless run of every team.
+
+    Runs are first found within time buckets. Of each bucket only three can matter
+    beyond it: the one that reaches its start, the one that reaches its end, and the longest
+    other one. These are joined over neighbouring buckets, so no team's matches
+    are ever in one task as a whole."""
+    place = F.struct("kickoff_epoch", "fixture_id", (F.col("side") == "away").alias("away"))
+    kinds = F.array(*(F.struct(F.lit(run).alias("run"), F.col("result").isin(*going).alias("goes_on")) for run, going in RUNS.items()))
+    rows = team_match_rows(feed).where(
+        "team_id IS NOT NULL AND result IS NOT NULL AND kickoff_epoch IS NOT NULL").select(
+        "team_id", time_bucket("kickoff_epoch").alias("bucket"), place.alias("place"), F.inline(kinds))
+    bucket = Window.partitionBy("team_id", "run", "bucket")
+    breaks = F.sum((~F.col("goes_on")).cast("int"))
+    runs = rows.select("*", breaks.over(bucket.orderBy("place")).alias("after"), breaks.over(bucket).alias("breaks")).groupBy(
+        "team_id", "run", "bucket", "after", "breaks").agg(
+        F.count_if("goes_on").alias("matches"), F.min(F.when(F.col("goes_on"), F.col("place"))).alias("first"),
+        F.max(F.when(F.col("goes_on"), F.col("place"))).alias("last")).withColumns({
+        "from_start": F.col("after") == 0, "to_end": F.col("after") == F.col("breaks")})
+    inner = ~F.col("from_start") & ~F.col("to_end")
+    longest = F.row_number().over(Window.partitionBy("team_id", "run", "bucket", inner).orderBy(F.desc("matches"), F.desc("last")))
+    # An empty run at a bucket's edge stays: it keeps the runs around it apart.
+    kept = runs.withColumn("rank", longest).where(~inner | (F.col("rank") == 1))
+    in_turn = Window.partitionBy("team_id", "run").orderBy("bucket", "after")
+    before = F.lag("to_end").over(in_turn)
+    parted = F.when(F.col("from_start") & before & (F.lag("bucket").over(in_turn) < F.col("bucket")), 0).otherwise(1)
+    joined = kept.withColumn("parted", parted).withColumn("chain", F.sum("parted").over(in_turn)).groupBy("team_id", "run", "chain").agg(
+        F.sum("matches").alias("matches"), F.min("first").alias("first"), F.max("last").alias("last")).where("matches > 0")
+    best = joined.groupBy("team_id", "run").agg(F.max(F.struct("matches", "last", "first")).alias("best"))
+    return best.select("team_id", "run", "best.matches", F.col("best.first.fixture_id").alias("first_fixture_id"),
+                       F.col("best.last.fixture_id").alias("last_fixture_id"))
