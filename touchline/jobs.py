@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans import (
-    archive, audit, dashboard, fact_months, history, impact, league, model, players, ratings, reports, snapshots, star, warehouse)
+    archive, audit, dashboard, drift, fact_months, history, impact, league, model, players, ratings, reports, snapshots, star,
+    versions, warehouse)
 from touchline.plans.warehouse import LOAD_HOUR
 from touchline.schemas import LOAD_ORDER
 from touchline.session import new_run_folder
@@ -61,6 +62,15 @@ def api_quota_usage(spark: SparkSession, folder: str) -> DataFrame:
     return responses.api_quota_usage(load_landed(spark, folder).api)
 
 
+def payload_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that ever landed in a JSON body, with its types, first and last
+    call and frequency. Elements without a required member are written aside."""
+    elements, values = drift.json_values(
+        load_landed(spark, folder).api, lambda df, purpose: _write_new(spark, df, f"payload/{purpose}"))
+    _write_new(spark, drift.set_aside(elements, values), "payload/set-aside")
+    return drift.payload_drift(elements, values)
+
+
 def team_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's profile and home ground from its latest successful teams call."""
     return snapshots.team_profiles(load_landed(spark, folder).api)
@@ -517,6 +527,14 @@ def archive_replay(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM)
     return archive.load_log(read, team_id)
 
 
+def warehouse_sql_as_of(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM,
+                        question: str = versions.MATCH_LIST) -> DataFrame:
+    """Store the warehouse of every week, then ask it ``question`` as it was at the end of each year."""
+    target = new_run_folder(spark, "versions")
+    weeks = versions.store_versions(spark, load_landed(spark, folder), target, team_id)
+    return versions.answers(spark, target, versions.last_of_each_year(weeks), question)
+
+
 def incremental_fact_load(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
     """Load every weekly batch into facts stored by match month, and list the
     months that each week wrote with the rows they then held."""

@@ -17,7 +17,7 @@ import datetime as dt
 import json
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -111,16 +111,17 @@ def replay_player_facts(batches: DataFrame, name: str) -> DataFrame:
 
 def replay_history(landed: Landed, team_id: int) -> dict[str, DataFrame]:
     """The seven warehouse tables after loading every weekly batch in order."""
-    s = weekly_star(landed, team_id)
-    dim_date = replay_dimension(s.dim_date, "dim_date")
+    return replay_tables(weekly_star(landed, team_id).tables().get)
+
+
+def replay_tables(batches: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+    """The seven warehouse tables, from the weekly batches that ``batches`` gives for a table's name."""
+    dim_date = replay_dimension(batches("dim_date"), "dim_date")
     return {
-        "dim_team": replay_dimension(s.dim_team, "dim_team"),
-        "dim_venue": replay_dimension(s.dim_venue, "dim_venue"),
-        "dim_player": replay_dimension(s.dim_player, "dim_player"),
+        **{name: replay_dimension(batches(name), name) for name in ("dim_team", "dim_venue", "dim_player")},
         "dim_date": dim_date,
-        "fact_match": replay_fact_match(s.fact_match, dim_date),
-        "fact_player_stat": replay_player_facts(s.fact_player_stat, "fact_player_stat"),
-        "fact_gk_stat": replay_player_facts(s.fact_gk_stat, "fact_gk_stat"),
+        "fact_match": replay_fact_match(batches("fact_match"), dim_date),
+        **{name: replay_player_facts(batches(name), name) for name in ("fact_player_stat", "fact_gk_stat")},
     }
 
 
