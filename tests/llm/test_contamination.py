@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -60,6 +61,22 @@ def test_windows_in_several_blocks(spark, documents, monkeypatch):
     assert (row.n_words, row.n_hit) == (41, 40)
 
 
+def test_registered_result_and_a_very_long_text(spark, tmp_path):
+    """Made-up texts: an item near the end of 300,000 words, and one that makes up a whole document."""
+    item, other = " ".join(f"n{n}" for n in range(20)), " ".join(f"m{n}" for n in range(15))
+    rows = [(1, "so it goes " * 100_000 + item), (2, f"{other}; {item}"), (3, "\u0130stanbul \u212a"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(10, item), (9, other), (8, "i\u0307stanbul k")], "item_id long, text string").write.parquet(
+        f"{tmp_path}/benchmark.parquet")
+    found = {r.doc_id: tuple(r)[1:] for r in contamination.document_contamination(spark, str(tmp_path)).collect()}
+
+    def digest(*items):
+        return hashlib.sha256(",".join(items).encode()).hexdigest()
+
+    assert found == {1: (300_020, 20, 1, digest("10"), False), 2: (35, 35, 2, digest("10", "9"), True),
+                     3: (2, 0, 0, digest(), False), 4: (0, 0, 0, digest(), False)}
+
+
 def test_no_rows(spark, documents):
     none = spark.createDataFrame([], ITEM)
     assert contamination.contamination(documents([]), none).count() == 0

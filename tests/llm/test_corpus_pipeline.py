@@ -60,7 +60,15 @@ def test_one_row_of_each_text_stays_whole(spark, documents):
 def test_run(spark, folder):
     rows = corpus_pipeline.run(spark, folder).collect()
     assert {row.doc_id for row in rows} <= {1, 2, 4, 5} and rows
-    assert all(row.kept == "x" and row.row == 1 for row in rows)
+    assert all(row.kept == "x" and row.row == 1 and row.copy == 2 for row in rows)
+
+
+def test_what_cutting_leaves_too_short_goes(spark):
+    """Made-up texts: one is all shared passage, one nearly so; the table has no ``n_chars``."""
+    passage = _prose(80, 60)
+    rows = [(1, passage), (2, f"{_prose(40, 61)} {passage}"), (3, f"{_prose(60, 62)} {passage}"), (4, _prose(60, 63))]
+    left = corpus_pipeline.cut_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {row.doc_id: row.text.strip() for row in left.collect()} == {3: _prose(60, 62), 4: _prose(60, 63)}
 
 
 def test_no_documents(spark, folder, tmp_path):

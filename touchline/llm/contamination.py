@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from touchline.llm.tables import stored, table
 
-#: Letters, digits and everything beyond ASCII.
-ITEM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_ITEM_WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What parts words: anything but letters, digits and characters beyond ASCII.
+#: Capitals are lower-cased before.
+_BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 WINDOW = 13
@@ -32,7 +32,11 @@ BLOCK = 400_000
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), F.lit(ITEM_WORD), F.lit(0))
+    """The words of ``text``. Splitting between them costs a small part of extracting each."""
+    whole = F.coalesce(text, F.lit(""))
+    # ``lower`` is fast, but changes letters beyond ASCII too.
+    lowered = F.when(F.octet_length(whole) == F.char_length(whole), F.lower(whole)).otherwise(F.translate(whole, _UPPER, _LOWER))
+    return F.array_remove(F.split(lowered, _BETWEEN), "")
 
 
 def _each_start(words: Column, length: Column | int) -> Column:
@@ -137,7 +141,7 @@ def contamination(docs: DataFrame, items: DataFrame, least_percent: int = 5,
         F.col(id_col).alias("of"), F.col("hash").alias("as"), covered(F.col("spans")).alias("n_hit"), "items")
     sizes = docs.select(
         F.col(id_col), F.xxhash64(F.col(id_col), F.col(text_col)).alias("hash"),
-        F.coalesce(F.regexp_count(F.col(text_col), F.lit(_ITEM_WORD_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
+        F.size(_words(F.col(text_col))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return sizes.join(hits, F.col(id_col).eqNullSafe(F.col("of")) & (F.col("hash") == F.col("as")), "left").select(
         id_col, "hash", "n_words", n_hit.alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"),

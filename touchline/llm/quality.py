@@ -132,7 +132,11 @@ def quality_signals(docs: DataFrame, model: str = PIECE_MODEL, folder: str | Non
                        F.col(text_col).alias("text")).mapInArrow(measure, schema)
 
 
-def base_failed(least_words: int = 50, most_repeat_percent: int = 50) -> Column:
+#: Shorter documents are rejected.
+LEAST_WORDS = 50
+
+
+def base_failed(least_words: int = LEAST_WORDS, most_repeat_percent: int = 50) -> Column:
     """Too short, or too many words in repeated three-word windows."""
     return (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeat_percent * F.col("n_words"))
