@@ -3,6 +3,11 @@
 Each stage takes (spark, documents, folder of tables) and returns what it
 keeps. ``run`` writes every stage's result to the shared work folder and reads
 it back for the next, so a lost executor costs at most the current stage.
+
+Documents need the columns ``doc_id``, ``text``, ``lang`` and ``source``; all others
+are carried along. Any of them can be null: a document without text has no words
+and goes in the first stage, one without an id, language or source is treated
+like any other. No documents give no documents.
 """
 
 from __future__ import annotations
@@ -11,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import contamination, mixing, near_duplicates, passages, quality
-from touchline.llm.tables import stored, table
+from touchline.llm.tables import WORD, stored, table
+
 
 def _row() -> Column:
     return F.xxhash64("doc_id", "text")
@@ -42,10 +48,15 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take passages that occur more than once out of the texts."""
+    """Take passages that occur more than once out of the texts. A document that
+    this leaves shorter than the quality rules allow goes. ``n_chars``, where there is
+    such a column, follows the text."""
     changed = passages.remove_repeated_passages(docs).select("row", "kept")
-    doc = F.col("doc").withField("text", F.col("kept")).withField("n_chars", F.length("kept").cast("long"))
-    return _marked(docs, changed, "left").select(
+    doc = F.col("doc").withField("text", F.col("kept"))
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.length("kept").cast(docs.schema["n_chars"].dataType))
+    enough = F.regexp_count("kept", F.lit(WORD)) >= quality.LEAST_WORDS
+    return _marked(docs, changed, "left").where(F.col("kept").isNull() | enough).select(
         F.when(F.col("kept").isNull(), F.col("doc")).otherwise(doc).alias("doc")).select("doc.*")
 
 
@@ -56,11 +67,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their weights.
-    ``copy`` numbers the repeats of a document from 1."""
+    """Repeat or leave out documents so that sources reach their weights. A
+    document that the mix takes several times gives as many equal rows."""
     copies = mixing.mix(docs).where("copies > 0").select(F.col("hash").alias("row"), "copies")
-    return _marked(docs, copies, "inner").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(
-        "copy")).select(F.col("doc").withField("copy", F.col("copy")).alias("doc")).select("doc.*")
+    return _marked(docs, copies, "inner").select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 STAGES = [
