@@ -535,6 +535,17 @@ def warehouse_sql_as_of(spark: SparkSession, folder: str, team_id: int = FOCUS_T
     return versions.answers(spark, target, versions.last_of_each_year(weeks), question)
 
 
+def all_clubs_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the seven star tables of every club at once, with both
+    leaderboards; returns the outfield leaderboard of every club."""
+    landed = load_landed(spark, folder)
+    inputs = star.ClubInputs(landed.api, landed.fixtures, landed.stats).materialize(spark, new_run_folder(spark, "club-inputs"))
+    built = star.LazyStar(inputs).tables()
+    stored = star.Star(**{name: _write_new(spark, df, f"clubs/{name}") for name, df in built.items()})
+    _write_new(spark, reports.goalkeeper_leaderboard(stored, ["club_id"]), "clubs/goalkeepers")
+    return reports.player_leaderboard(stored, ["club_id"])
+
+
 def incremental_fact_load(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
     """Load every weekly batch into facts stored by match month, and list the
     months that each week wrote with the rows they then held."""

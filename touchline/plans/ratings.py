@@ -8,8 +8,7 @@ one pass in order it is solved as a fixed point, which stays distributed:
 
 * a match's rating change depends only on the teams' ratings before it,
   and a rating before a match is 1500 plus the team's earlier changes (a
-  per-team running sum, split by time bucket so a team with a huge share
-  of the matches is still spread over many tasks);
+  running sum per team);
 * starting from all changes 0, each pass recomputes every change from the
   previous pass's ratings. Changes of matches with no earlier dependency
   are exact after one pass, those one step further after two, and so on;
@@ -18,7 +17,7 @@ one pass in order it is solved as a fixed point, which stays distributed:
 The number of passes grows with the matches a team plays, so the calendar is
 cut into slices in which no team plays many, and solved slice by slice: each
 starts from the ratings that the ones before it end with, and its passes read
-only its own matches.
+only its own matches. That also bounds the matches of a team that one task sorts.
 
 Each pass is written to the shared checkpoint folder, which cuts the plan
 lineage and lets a lost executor recompute only the current pass.
@@ -28,16 +27,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import FINISHED_STATUSES
-from touchline.operators.lookback import preceding_sum, time_bucket
+from touchline.operators.lookback import time_bucket
 from touchline.plans.snapshots import current_snapshots
 from touchline.session import new_run_folder
 
-# Matches of one team after which a new calendar slice starts.
-SLICE_MATCHES = 200
+# Matches of one team after which a new calendar slice starts. A slice takes
+# fewer steps than its parts together, so it is as long as one task sorts with ease.
+SLICE_MATCHES = 1000
 START_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
@@ -73,20 +73,26 @@ def _slice_starts(team_rows: DataFrame, most: int) -> list[int]:
     return starts
 
 
-def _ratings_before(team_rows: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Home and away ratings before each match under the given changes."""
-    signed = team_rows.join(deltas.select("fixture_id", "d"), "fixture_id").withColumn("v", F.col("sign") * F.col("d"))
-    before = preceding_sum(signed, "team_id", ["kickoff_epoch", "fixture_id"], "kickoff_epoch", "v", "gain")
-    rating = F.col("start") + F.col("gain")
-    return before.groupBy("fixture_id").agg(
-        F.max(F.when(F.col("sign") > 0, rating)).alias("home_before"),
-        F.max(F.when(F.col("sign") < 0, rating)).alias("away_before"))
+#: What a step carries along for each match.
+_MATCH = ("kickoff_epoch", "s", "home_team_id", "away_team_id", "home_start", "away_start")
 
 
-def _changes(matches: DataFrame, before: DataFrame, k: float) -> DataFrame:
+def _step(matches: DataFrame, k: float) -> DataFrame:
+    """Every match with its rating change ``d`` under the ratings that the changes
+    in ``matches`` lead to, and how far that ``moved`` it."""
+    sides = F.array(F.struct(F.col("home_team_id").alias("team_id"), F.lit(1.0).alias("sign"), F.col("home_start").alias("start")),
+                    F.struct(F.col("away_team_id").alias("team_id"), F.lit(-1.0).alias("sign"), F.col("away_start").alias("start")))
+    rows = matches.select("fixture_id", "d", *_MATCH, F.inline(sides))
+    earlier = Window.partitionBy("team_id").orderBy("kickoff_epoch", "fixture_id").rowsBetween(Window.unboundedPreceding, -1)
+    rating = F.col("start") + F.coalesce(F.sum(F.col("sign") * F.col("d")).over(earlier), F.lit(0.0))
+    # Both rows of a match carry the same values; the greater is either.
+    paired = rows.withColumn("rating", rating).groupBy("fixture_id").agg(
+        *(F.max(c).alias(c) for c in _MATCH), F.max("d").alias("before"),
+        F.max(F.when(F.col("sign") > 0, F.col("rating"))).alias("home_before"),
+        F.max(F.when(F.col("sign") < 0, F.col("rating"))).alias("away_before"))
     expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("away_before") - F.col("home_before")) / SCALE))
-    return matches.join(before, "fixture_id").select(
-        *matches.columns, (k * (F.col("s") - expected)).alias("d"), "home_before", "away_before")
+    d = k * (F.col("s") - expected)
+    return paired.select("fixture_id", *_MATCH, "home_before", "away_before", d.alias("d"), F.abs(d - F.col("before")).alias("moved"))
 
 
 def _final_ratings(solved: DataFrame) -> DataFrame:
@@ -97,27 +103,23 @@ def _final_ratings(solved: DataFrame) -> DataFrame:
 
 def _solve_slice(spark: SparkSession, matches: DataFrame, ratings: DataFrame, k: float, tolerance: float,
                  folder: str, steps_per_pass: int) -> DataFrame:
-    team_rows_path = os.path.join(folder, "team_rows")
-    _team_rows(matches).join(ratings, "team_id", "left").withColumn(
-        "start", F.coalesce("rating", F.lit(START_RATING))).drop("rating").write.parquet(team_rows_path)
-    team_rows = spark.read.parquet(team_rows_path)
-    deltas = matches.select("fixture_id", F.lit(0.0).alias("d"))
+    def start(side: str) -> DataFrame:
+        return ratings.select(F.col("team_id").alias(f"{side}_team_id"), F.col("rating").alias(f"{side}_start"))
+
+    solved = matches.join(start("home"), "home_team_id", "left").join(start("away"), "away_team_id", "left").fillna(
+        START_RATING, ["home_start", "away_start"]).withColumn("d", F.lit(0.0))
     # Exact after at most as many steps as there are matches. Several steps
-    # run in one written pass (fewer jobs); the check compares the pass's last
-    # step with the one before it.
+    # run in one written pass (fewer jobs); the check looks at the pass's last step.
     for step in range(0, matches.count() + 1, steps_per_pass):
-        previous = deltas
         for _ in range(steps_per_pass):
-            previous, deltas = deltas, _changes(matches, _ratings_before(team_rows, deltas), k)
+            solved = _step(solved, k)
         moved = Observation(f"elo_step_{step}")
-        compared = deltas.join(previous.select("fixture_id", F.col("d").alias("_old")), "fixture_id").observe(
-            moved, F.coalesce(F.max(F.abs(F.col("d") - F.col("_old"))), F.lit(0.0)).alias("moved"))
         path = os.path.join(folder, f"step={step:05d}")
-        compared.drop("_old").write.parquet(path)
-        deltas = spark.read.parquet(path)
+        solved.observe(moved, F.coalesce(F.max("moved"), F.lit(0.0)).alias("moved")).write.parquet(path)
+        solved = spark.read.parquet(path)
         if moved.get["moved"] <= tolerance:
             break
-    return deltas
+    return solved
 
 
 def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, tolerance: float = 1e-10,

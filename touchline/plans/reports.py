@@ -9,6 +9,8 @@ aggregate it feeds are optimised together.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,12 +103,12 @@ def goal_trend_long(star: StarTables, team_id: int, season: str | None = None) -
     return trend.unpivot(["match_id", "full_date"], ["goals_for", "goals_against"], "variable", "value")
 
 
-def player_leaderboard(star: StarTables) -> DataFrame:
+def player_leaderboard(star: StarTables, by: Sequence[str] = ()) -> DataFrame:
     """Outfield leaderboard by player name and position as stored; namesakes
     merge, so the match count is distinct."""
-    lines = star.fact_player_stat.join(star.dim_player.select("player_id", "full_name", "position"),
-                                       "player_id")
-    board = lines.groupBy("full_name", "position").agg(
+    lines = star.fact_player_stat.join(star.dim_player.select(*by, "player_id", "full_name", "position"),
+                                       [*by, "player_id"])
+    board = lines.groupBy(*by, "full_name", "position").agg(
         F.count_distinct("match_id").alias("matches_played"),
         F.sum("minutes_played").cast("bigint").alias("minutes"),
         F.sum("goals").cast("bigint").alias("goals"),
@@ -119,9 +121,9 @@ def player_leaderboard(star: StarTables) -> DataFrame:
                          F.col("position").asc_nulls_first())
 
 
-def goalkeeper_leaderboard(star: StarTables) -> DataFrame:
-    lines = star.fact_gk_stat.join(star.dim_player.select("player_id", "full_name"), "player_id")
-    board = lines.groupBy("full_name").agg(
+def goalkeeper_leaderboard(star: StarTables, by: Sequence[str] = ()) -> DataFrame:
+    lines = star.fact_gk_stat.join(star.dim_player.select(*by, "player_id", "full_name"), [*by, "player_id"])
+    board = lines.groupBy(*by, "full_name").agg(
         F.count_distinct("match_id").alias("matches_played"),
         F.sum("saves").cast("bigint").alias("total_saves"),
         F.sum("goals_conceded").cast("bigint").alias("goals_conceded"),

@@ -57,7 +57,7 @@ class FocusInputs:
     tables share (current snapshots of the team's fixtures, the team's
     current statistics lines, its latest profile and squad) built once."""
 
-    def __init__(self, api: DataFrame | None, feed: DataFrame, stats: DataFrame | None, team_id: int,
+    def __init__(self, api: DataFrame | None, feed: DataFrame, stats: DataFrame | None, team_id: int | F.Column,
                  by: Sequence[str] = (), fixture_ids: DataFrame | None = None):
         self.api, self.feed, self.stats, self.team_id, self.by = api, feed, stats, team_id, list(by)
         self._fixture_ids = fixture_ids
@@ -102,6 +102,35 @@ class FocusInputs:
         return self
 
 
+class ClubInputs(FocusInputs):
+    """The same pieces for every club at once, told apart by ``club_id``. A
+    fixture belongs to both of its teams, each with its own view of it."""
+
+    def __init__(self, api: DataFrame, feed: DataFrame, stats: DataFrame):
+        super().__init__(api, feed, stats, F.col("club_id"), by=["club_id"])
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        clubs = F.array_distinct(F.array("home_team_id", "away_team_id"))
+        return current_snapshots(self.feed).select("*", F.explode(clubs).alias("club_id")).where(F.col("club_id").isNotNull())
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        lines = stat_lines(self.stats, fields=STAT_FIELDS).withColumn("club_id", F.col("team_id"))
+        return lines.join(self.fixture_ids, ["club_id", "fixture_id"], "left_semi")
+
+    def _of_clubs(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("club_id", F.col("team_id")).join(self.snapshots.select("club_id").distinct(), "club_id", "left_semi")
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        return self._of_clubs(latest_team_profiles(self.api))
+
+    @cached_property
+    def squad(self) -> DataFrame:
+        return self._of_clubs(current_squads(self.api))
+
+
 def dim_team_of(src: FocusInputs, league: str = DEFAULT_LEAGUE_NAME) -> DataFrame:
     by = src.by
     profile = src.profile.select(
