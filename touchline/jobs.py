@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans import (
-    archive, audit, dashboard, drift, fact_months, history, impact, league, model, players, ratings, reports, snapshots, star,
+    archive, audit, board_changes, dashboard, drift, fact_months, history, impact, league, model, players, ratings, reports, snapshots, star,
     versions, warehouse)
 from touchline.plans.warehouse import LOAD_HOUR
 from touchline.schemas import LOAD_ORDER
@@ -554,6 +554,18 @@ def incremental_fact_load(spark: SparkSession, folder: str, team_id: int = FOCUS
         name: _write_new(spark, batches[name], f"fact-batches/{name}") for name in fact_months.FACTS})
 
 
+def leaderboard_changes(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
+    """What each week's new and corrected statistics changed on the player
+    leaderboard. Both boards and their changes are stored."""
+    players_changed, keepers_changed = board_changes.board_changes(
+        load_landed(spark, folder), team_id, lambda df, purpose: _write_new(spark, df, f"boards/{purpose}"))
+    log = _write_new(spark, players_changed, "boards/player-changes")
+    _write_new(spark, board_changes.current_board(log, ["full_name", "position"]), "boards/players")
+    keeper_log = _write_new(spark, keepers_changed, "boards/goalkeeper-changes")
+    _write_new(spark, board_changes.current_board(keeper_log, ["full_name"]), "boards/goalkeepers")
+    return log
+
+
 def warehouse_drift(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
     """Every difference between the warehouse after all weekly loads and a rebuild from the whole input."""
     return history.warehouse_drift(_stored(spark, folder, team_id), _star(spark, folder, team_id).tables())
