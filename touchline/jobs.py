@@ -14,15 +14,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.neighbours import nearest_neighbours
 from touchline.plans import (
     archive, audit, board_changes, dashboard, drift, fact_months, history, impact, league, model, players, ratings, reports, snapshots, star,
     versions, warehouse)
 from touchline.plans.warehouse import LOAD_HOUR
-from touchline.schemas import LOAD_ORDER
+from touchline.schemas import LOAD_ORDER, STAT_LINES_READ
 from touchline.session import new_run_folder
 from touchline.sources import catalog, feeds, responses, staging
-from touchline.sources.landed import Landed, load_landed
-from touchline.streaming import fixture_state, stat_upsert, warehouse_stream
+from touchline.sources.landed import Landed, load_landed, read_table
+from touchline.streaming import fixture_state, overdue, stat_upsert, warehouse_stream
 
 FOCUS_TEAM = 77
 FOCUS_LEAGUE = 100
@@ -394,6 +395,14 @@ def player_impact(spark: SparkSession, folder: str) -> DataFrame:
     return impact.player_impact(spark, landed.fixtures, landed.stats)
 
 
+def similar_players(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """For every regular player, the ``n`` others with the most similar statistics."""
+    landed = load_landed(spark, folder)
+    styles = _write_new(spark, players.playing_styles(landed.fixtures, landed.stats), "playing-styles")
+    near = nearest_neighbours(styles, "player_id", "figures", n)
+    return near.select("player_id", "rank", F.col("neighbour").alias("similar_player_id"), "distance")
+
+
 def player_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     """Club, name and position of every squad player over time, one row per version."""
     return history.player_dimension_history(load_landed(spark, folder).api)
@@ -653,17 +662,25 @@ def stream_stat_upsert(spark: SparkSession, folder: str, team_id: int = FOCUS_TE
                                        file_pattern="player_stat_feed.parquet")
 
 
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One landed table as a stream, with the fields that the jobs use."""
+    schema = STAT_LINES_READ if name == "player_stat_feed" else read_table(spark, folder, name).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
+def overdue_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts on finished matches without player statistics a week later, from streams of both feeds."""
+    run = new_run_folder(spark, "stream-overdue")
+    return overdue.run_overdue_statistics(
+        _stream(spark, folder, "fixture_feed"), _stream(spark, folder, "player_stat_feed"), f"{run}/alerts", f"{run}/checkpoint")
+
+
 def stream_warehouse_refresh(spark: SparkSession, folder: str, team_id: int = FOCUS_TEAM) -> DataFrame:
     """Stream all three feeds into the club's seven tables from a fresh
     checkpoint, and list every stored value."""
-    landed, run = load_landed(spark, folder), new_run_folder(spark, "stream-warehouse")
-
-    def stream(name: str, table: DataFrame) -> DataFrame:
-        return spark.readStream.schema(table.schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-
-    stored = warehouse_stream.stream_warehouse(
-        stream("api_responses", landed.api), stream("fixture_feed", landed.fixtures), stream("player_stat_feed", landed.stats),
-        f"{run}/warehouse", f"{run}/checkpoint", team_id)
+    api, fixtures, stats = (_stream(spark, folder, name) for name in ("api_responses", "fixture_feed", "player_stat_feed"))
+    run = new_run_folder(spark, "stream-warehouse")
+    stored = warehouse_stream.stream_warehouse(api, fixtures, stats, f"{run}/warehouse", f"{run}/checkpoint", team_id)
     return warehouse_stream.table_values(stored)
 
 
