@@ -1,6 +1,6 @@
 """Filtering pages by their address: rules first, then the words in it.
 
-Names in hosts run words together. Each part of a host is split into the words
+Names in addresses run words together. Each part of a host and each word of a path is split into the words
 that are most likely under the word counts of the pages' own text (a Viterbi
 search over a unigram model). Hosts with one of a few telling words then serve
 as examples of what to block, all others of what to allow, and multinomial
@@ -23,7 +23,8 @@ from touchline.llm.tables import stored, table
 TELLING = ("ads", "adult", "bets", "casino", "pills", "porn", "poker", "spam", "xxx")
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_LONGEST = 24
+#: Letters by which words are looked up in names.
+_HEAD = 24
 #: Added to every count, so that a word seen on one side only decides little.
 _SMOOTHING = 0.1
 
@@ -45,11 +46,16 @@ RULES = (
 def split_words(part: str, counts: dict[str, int], total: int) -> list[str]:
     """The most likely words that ``part`` runs together. An unknown word of
     ``n`` letters counts as ``10 ** -n`` occurrences."""
+    sizes = sorted({len(word) for word in counts})
     best = [(0.0, 0)]
+    unknown = (-math.inf, 0)  # the best split that ends in an unknown word, before its share of the total
     for end in range(1, len(part) + 1):
-        best.append(max(
-            (best[start][0] + math.log(counts.get(part[start:end], 0) or 10.0 ** (start - end)) - math.log(total + 1), start)
-            for start in range(max(0, end - _LONGEST), end)))
+        unknown = max((unknown[0], unknown[1]), (best[end - 1][0], end - 1))
+        unknown = (unknown[0] - math.log(10), unknown[1])
+        known = [(best[end - size][0] + math.log(counts[part[end - size:end]]), end - size)
+                 for size in sizes if size <= end and part[end - size:end] in counts]
+        score, start = max([unknown, *known])
+        best.append((score - math.log(total + 1), start))
     words, end = [], len(part)
     while end:
         start = best[end][1]
@@ -66,28 +72,31 @@ def word_counts(pages: DataFrame, text_col: str) -> DataFrame:
     """How often each word occurs in the visible text of all pages."""
     plain = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"(?s)<(script|style).*?</\1>|<[^>]*>", " ")
     return pages.select(F.explode(F.regexp_extract_all(F.translate(plain, _UPPER, _LOWER), F.lit(r"\p{L}+"), F.lit(0))).alias(
-        "word")).where(F.length("word") <= _LONGEST).groupBy("word").agg(F.count("*").alias("n"))
+        "word")).groupBy("word").agg(F.count("*").alias("n"))
 
 
-def host_words(hosts: DataFrame, counts: DataFrame) -> DataFrame:
-    """``host`` and its ``words`` for each row of ``hosts``. Only counts of
-    words that a host can hold are brought to it."""
+def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
+    """``name`` and the ``words`` that its ``parts`` run together, for each row of
+    ``names``. Only counts of words that a name may hold are brought to it: those
+    whose first letters (all, for most words) occur in it."""
     total = counts.agg(F.sum("n")).first()[0] or 0
-    places = hosts.select("host", F.explode(F.array_distinct(_parts(F.col("host")))).alias("part")).select(
-        "host", "part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("start"))
-    inside = places.select("host", F.explode(F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(_LONGEST), F.length("part") - F.col("start") + 1)),
-        lambda size: F.substring("part", F.col("start"), size))).alias("word")).distinct()
-    known = inside.join(counts, "word").groupBy("host").agg(F.collect_list(F.struct("word", "n")).alias("known"))
+    places = names.select("name", F.explode(F.array_distinct("parts")).alias("part")).select(
+        "name", "part", F.explode(F.sequence(F.lit(1), F.length("part"))).alias("start"))
+    inside = places.select("name", F.explode(F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(_HEAD), F.length("part") - F.col("start") + 1)),
+        lambda size: F.substring("part", F.col("start"), size))).alias("head")).distinct()
+    known = inside.join(counts.withColumn("head", F.substring("word", 1, _HEAD)), "head").groupBy("name").agg(
+        F.collect_list(F.struct("word", "n")).alias("known"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [[word for part in parts for word in split_words(part, {k["word"]: k["n"] for k in known or ()}, total)]
-                     for parts, known in zip(batch.column("parts").to_pylist(), batch.column("known").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(words, pa.list_(pa.string()))], names=["host", "words"])
+            words = []
+            for parts, known in zip(batch.column("parts").to_pylist(), batch.column("known").to_pylist(), strict=True):
+                held = {k["word"]: k["n"] for k in known or ()}
+                words.append([word for part in parts for word in split_words(part, held, total)])
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(words, pa.list_(pa.string()))], names=["name", "words"])
 
-    return hosts.join(known, "host", "left").select("host", _parts(F.col("host")).alias("parts"), "known").mapInArrow(
-        split, "host string, words array<string>")
+    return names.join(known, "name", "left").select("name", "parts", "known").mapInArrow(split, "name string, words array<string>")
 
 
 def word_weights(hosts: DataFrame, tokens: DataFrame, telling: Sequence[str] = TELLING) -> tuple[DataFrame, float]:
@@ -146,14 +155,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, telling: Sequenc
     named = seen.select("host").distinct()
     known = pages.sparkSession.createDataFrame([(word, 1) for word in telling], "word string, n long")
     counts = stored(word_counts(pages, text_col).unionAll(known).groupBy("word").agg(F.sum("n").alias("n")), "url-counts")
-    hosts = stored(host_words(named, counts), "url-host-words")
-    paths = seen.select("host", F.explode(F.split("said", " ")).alias("word")).where("word <> ''")
+    hosts = stored(split_names(named.select(F.col("host").alias("name"), _parts(F.col("host")).alias("parts")), counts).withColumnRenamed(
+        "name", "host"), "url-host-words")
+    paths = seen.select("host", F.explode(F.split("said", " ")).alias("name")).where("name <> ''")
+    path_words = stored(split_names(paths.select("name").distinct().withColumn("parts", F.array("name")), counts), "url-path-words")
+    on_paths = paths.distinct().join(path_words, "name").select("host", F.explode("words").alias("word"))
     weights, prior = word_weights(
-        hosts, hosts.select("host", F.explode("words").alias("word")).unionAll(paths).distinct(), telling)
+        hosts, hosts.select("host", F.explode("words").alias("word")).unionAll(on_paths).distinct(), telling)
     of_host = named.join(_scores(hosts, "host", weights), "host", "left").join(_fitting_rules(named, rules), "host", "left").select(
         "host", F.coalesce("score", F.lit(0.0)).alias("host_score"), "rules")
-    of_path = _scores(seen.select("said").distinct().withColumn("words", F.split("said", " ")), "said", weights).withColumnRenamed(
-        "score", "path_score")
+    of_path = seen.select("said").distinct().select("said", F.explode(F.split("said", " ")).alias("name")).join(
+        _scores(path_words, "name", weights), "name").groupBy("said").agg(F.sum("score").alias("path_score"))
     rule = F.get(F.filter("rules", lambda r: F.startswith(F.col("path"), r["prefix"])), F.lit(0))
     score = F.lit(prior) + F.col("host_score") + F.coalesce("path_score", F.lit(0.0))
     return read.join(of_host, "host", "left").join(of_path, "said", "left").select(
