@@ -39,9 +39,54 @@ def test_probabilities_add_up_to_one():
 def test_neighbours_end_with_the_text():
     found, ends = model.tokens(["a b", None, "c"])
     assert ends.tolist() == [2, 2, 3]
-    near = model.neighbours(found, ends) % model._WIDE
-    assert (near[2] == model.DIGIT).all()
-    assert (near[0] != model.DIGIT).sum() == 2
+    near = model.neighbours(found, ends)
+    assert (near[2] == model.OUTSIDE).all()
+    assert near[0].tolist() == [model.OUTSIDE, model.OUTSIDE, found[1], model.OUTSIDE]
+    assert near[1].tolist() == [model.OUTSIDE, found[0], model.OUTSIDE, model.OUTSIDE]
+
+
+def _trained(seed):
+    """Weights without any pattern, in doubles."""
+    start = model.untrained(np.ones(model.DIGIT ** 2)).flat()
+    return np.random.default_rng(seed).standard_normal(len(start)) * 0.3
+
+
+def test_slopes_equal_finite_differences():
+    found, ends = model.tokens(["the quick brown fox jumps", "over the lazy dog", "x"])
+    near, first, second = model.neighbours(found, ends), found // model.DIGIT, found % model.DIGIT
+    trainer = model.Trainer(model.shaped(_trained(1)))
+    trainer.flat = _trained(1)
+    slope = trainer.slopes(near, first, second).flat()
+
+    def loss(flat):
+        return -model.log_probabilities(model.shaped(flat), found, ends).mean()
+
+    some = np.concatenate([np.flatnonzero(slope)[::40], np.flatnonzero(slope == 0)[::900]])
+    assert len(some) > 50
+    for k in some:
+        step = np.zeros(len(slope))
+        step[k] = 1e-5
+        assert (loss(trainer.flat + step) - loss(trainer.flat - step)) / 2e-5 == pytest.approx(slope[k], abs=1e-7)
+
+
+def test_log_probabilities_equal_a_plain_loop():
+    texts = ["a few words beside each other", "", "one"]
+    found, ends = model.tokens(texts)
+    weights, expected = model.shaped(_trained(2)), []
+    for text in texts:
+        mine = model.tokens([text])[0].tolist()
+        for i, token in enumerate(mine):
+            hidden = weights.bias.copy()
+            for k, step in enumerate((-2, -1, 1, 2)):
+                beside = divmod(mine[i + step], model.DIGIT) if 0 <= i + step < len(mine) else (model.DIGIT, model.DIGIT)
+                for place, digit in enumerate(beside):
+                    hidden += weights.read[(2 * k + place) * (model.DIGIT + 1) + digit]
+            hidden = np.tanh(hidden)
+            first, second = divmod(token, model.DIGIT)
+            one = np.exp(hidden @ weights.first + weights.first_bias)
+            two = np.exp(hidden @ weights.second + weights.second_bias[first])
+            expected.append(np.log(one[first] / one.sum() * two[second] / two.sum()))
+    assert model.log_probabilities(weights, found, ends) == pytest.approx(expected)
 
 
 def test_scores(spark, documents):

@@ -43,6 +43,13 @@ _EXAMPLE_BYTES = 1 << 20
 _AVERAGERS = 16
 _PLACES = 4 * REACH  # two digits of each neighbour
 _WIDE = DIGIT + 1  # one more value for places beyond the text
+#: The token of places beyond the text.
+OUTSIDE = DIGIT * DIGIT
+#: Steps from a word to its neighbours.
+_STEPS = (*range(-REACH, 0), *range(1, REACH + 1))
+#: Parts that the logarithm of a count is rounded to, and bits that it then takes.
+_LOG_PARTS, _LOG_BITS = 1 << 20, 26
+_SUM_PARTS = 1 << 30
 
 
 class Weights(NamedTuple):
@@ -93,40 +100,63 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def neighbours(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each token the row of ``read`` for each digit of each neighbour."""
+    """The tokens beside each token, one column for each step; ``OUTSIDE`` beyond the text."""
     owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    begin, end = (ends - np.diff(ends, prepend=0))[owner], ends[owner]
-    place = np.arange(len(found))
-    rows = []
-    for step in (*range(-REACH, 0), *range(1, REACH + 1)):
-        at = place + step
-        inside = (at >= begin) & (at < end)
-        near = found[np.where(inside, at, 0)]
-        for digit in (near // DIGIT, near % DIGIT):
-            rows.append(np.where(inside, digit, DIGIT) + len(rows) * _WIDE)
-    return np.stack(rows, 1) if len(found) else np.zeros((0, _PLACES), np.int64)
+    at = np.arange(len(found)) + (owner + 1) * REACH
+    spaced = np.full(len(found) + (len(ends) + 1) * REACH, OUTSIDE, np.int16)
+    spaced[at] = found
+    return np.stack([spaced[at + step] for step in _STEPS], 1)
+
+
+def _by_token(read: np.ndarray) -> np.ndarray:
+    """What the network reads from each token at each step: the rows of its two digits, added up."""
+    digits = read.reshape(len(_STEPS), 2, _WIDE, HIDDEN)
+    out = np.empty((len(_STEPS), OUTSIDE + 1, HIDDEN), read.dtype)
+    out[:, :OUTSIDE] = (digits[:, 0, :DIGIT, None] + digits[:, 1, None, :DIGIT]).reshape(len(_STEPS), OUTSIDE, HIDDEN)
+    out[:, OUTSIDE] = digits[:, 0, DIGIT] + digits[:, 1, DIGIT]
+    return out
+
+
+def _digits(near: np.ndarray) -> np.ndarray:
+    """For each row of ``read``, which tokens it is read for: 1 there, 0 elsewhere."""
+    out, row = np.zeros((_PLACES * _WIDE, len(near)), np.float32), np.arange(len(near))
+    for k, token in enumerate(near.T.astype(np.int64)):
+        out[2 * k * _WIDE + token // DIGIT, row] = 1
+        out[(2 * k + 1) * _WIDE + np.where(token == OUTSIDE, DIGIT, token % DIGIT), row] = 1
+    return out
+
 
+def _hidden(weights: Weights, by_token: np.ndarray, near: np.ndarray) -> np.ndarray:
+    total = by_token[0].take(near[:, 0], 0)
+    for k in range(1, len(_STEPS)):
+        total += by_token[k].take(near[:, k], 0)
+    total += weights.bias
+    return np.tanh(total, out=total)
 
-def _probabilities(logits: np.ndarray) -> np.ndarray:
-    raised = np.exp(logits - logits.max(1, keepdims=True))
-    return raised / raised.sum(1, keepdims=True)
 
+def _raised(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of the logits, kept within the range of floats, and their sum in each row."""
+    raised = np.exp(np.clip(logits, -80, 80, out=logits))
+    return raised, raised @ np.ones(DIGIT, raised.dtype)
 
-def _predicted(weights: Weights, near: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    hidden = np.tanh(sum(weights.read[near[:, k]] for k in range(_PLACES)) + weights.bias)
-    return (hidden, _probabilities(hidden @ weights.first + weights.first_bias),
-            _probabilities(hidden @ weights.second + weights.second_bias[first]))
+
+def _logits(weights: Weights, hidden: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    one, two = hidden @ weights.first, hidden @ weights.second
+    one += weights.first_bias
+    two += weights.second_bias.take(first, 0)
+    return one, two
 
 
 def log_probabilities(weights: Weights, found: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Natural logarithm of each token's probability given its neighbours."""
-    near, out = neighbours(found, ends), np.zeros(len(found))
-    for at in range(0, len(found), 1 << 14):
-        part = slice(at, at + (1 << 14))
+    near, by_token, out = neighbours(found, ends), _by_token(weights.read), np.zeros(len(found))
+    for at in range(0, len(found), _STEP_TOKENS):
+        part = slice(at, at + _STEP_TOKENS)
         first, second = found[part] // DIGIT, found[part] % DIGIT
-        _, one, two = _predicted(weights, near[part], first)
         row = np.arange(len(first))
-        out[part] = np.log(one[row, first] + 1e-30) + np.log(two[row, second] + 1e-30)
+        for logits, digit in zip(_logits(weights, _hidden(weights, by_token, near[part]), first), (first, second), strict=True):
+            total = _raised(logits)[1]
+            out[part] += logits[row, digit] - np.log(total)
     return out
 
 
@@ -150,14 +180,23 @@ class Trainer:
             mine = order[at:at + _STEP_TOKENS]
             self._step(near[mine], found[mine] // DIGIT, found[mine] % DIGIT)
 
-    def _step(self, near: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    def slopes(self, near: np.ndarray, first: np.ndarray, second: np.ndarray) -> Weights:
+        """How the mean log-loss of some tokens changes with each weight."""
         weights = shaped(self.flat)
-        hidden, one, two = _predicted(weights, near, first)
-        was = _one_hot(first, DIGIT)
-        one, two = (one - was) / len(first), (two - _one_hot(second, DIGIT)) / len(first)
+        hidden = _hidden(weights, _by_token(weights.read), near)
+        row, errors = np.arange(len(first)), []
+        for logits, digit in zip(_logits(weights, hidden, first), (first, second), strict=True):
+            error, total = _raised(logits)
+            error /= total[:, None]
+            error[row, digit] -= 1
+            error /= len(first)
+            errors.append(error)
+        one, two = errors
         back = (one @ weights.first.T + two @ weights.second.T) * (1 - hidden * hidden)
-        slope = Weights(_one_hot(near, _PLACES * _WIDE).T @ back, back.sum(0), hidden.T @ one, one.sum(0),
-                        hidden.T @ two, was.T @ two).flat()
+        return Weights(_digits(near) @ back, back.sum(0), hidden.T @ one, one.sum(0), hidden.T @ two, _one_hot(first, DIGIT).T @ two)
+
+    def _step(self, near: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+        slope = self.slopes(near, first, second).flat()
         self.steps += 1
         self.mean += 0.1 * (slope - self.mean)
         self.square += 0.001 * (slope * slope - self.square)
@@ -246,9 +285,9 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def _blocks(docs: DataFrame) -> DataFrame:
     """Texts in blocks, each with its distinct words, so that a word's count
     is looked up once per block. ``places`` are those of the texts' words in
-    ``words``."""
+    ``words``, and ``tokens`` those of ``words``."""
     schema = docs.select(F.lit(0).cast("long").alias("block"), F.array("id").alias("ids")).schema.add(
-        "sizes", "binary").add("places", "binary").add("words", ArrayType(LongType()))
+        "sizes", "binary").add("places", "binary").add("tokens", "binary").add("words", ArrayType(LongType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -258,7 +297,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), pa.ListArray.from_arrays([0, batch.num_rows], batch.column("id")),
                  pa.array([squeeze(np.diff(ends, prepend=0))]), pa.array([squeeze(places.astype(np.int32))]),
-                 pa.ListArray.from_arrays([0, len(distinct)], pa.array(distinct))], names=schema.names)
+                 pa.array([(distinct & (OUTSIDE - 1)).astype(np.uint16).tobytes()]), pa.ListArray.from_arrays([0, len(distinct)], pa.array(distinct))], names=schema.names)
             block += 1
 
     return stored(docs.mapInArrow(encode, schema), "language-model-blocks")
@@ -282,21 +321,26 @@ def score(docs: DataFrame, weights: Weights, counts: DataFrame | None = None, id
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, sizes, places, distinct, known in zip(*map(batch.column, range(5)), strict=True):
+            for ids, sizes, places, token, known in zip(*map(batch.column, range(5)), strict=True):
                 sizes, places = expand(sizes.as_py(), np.int64), expand(places.as_py(), np.int32)
-                distinct, times = distinct.values.to_numpy(), np.ones(len(distinct))
+                token = np.frombuffer(token.as_py(), np.uint16).astype(np.int64)
+                share = -np.log(per_token[token])
                 if known.is_valid:
-                    times[np.searchsorted(distinct, known.values.field("word"))] = known.values.field("n")
-                token, ends = distinct & (DIGIT * DIGIT - 1), np.cumsum(sizes)
-                each = log_probabilities(weights, token[places], ends) + np.log(times / per_token[token])[places]
-                running = np.concatenate([[0.0], np.cumsum(each)])
+                    packed = known.values.to_numpy()
+                    share[packed >> _LOG_BITS] += (packed & ((1 << _LOG_BITS) - 1)) / _LOG_PARTS
+                ends = np.cumsum(sizes)
+                each = log_probabilities(weights, token[places], ends) + share[places]
+                # Whole numbers add up to the same sum wherever in its block a text stands.
+                running = np.concatenate([[0], np.cumsum(np.rint(each * _SUM_PARTS).astype(np.int64))])
                 yield pa.RecordBatch.from_arrays(
-                    [ids.values, pa.array(sizes), pa.array(running[ends] - running[ends - sizes])], names=schema.names)
+                    [ids.values, pa.array(sizes), pa.array((running[ends] - running[ends - sizes]) / _SUM_PARTS)], names=schema.names)
 
     blocks = _blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    known = blocks.select("block", F.explode("words").alias("word")).join(counts, "word").groupBy("block").agg(
-        F.collect_list(F.struct("word", "n")).alias("known"))
-    scored = blocks.join(known, "block", "left").select("ids", "sizes", "places", "words", "known").mapInArrow(measure, schema)
+    # The place of a word in its block and the logarithm of its count travel as one number.
+    found = F.col("at").cast("long") * (1 << _LOG_BITS) + F.round(F.ln("n") * _LOG_PARTS).cast("long")
+    known = blocks.select("block", F.posexplode("words").alias("at", "word")).join(counts, "word").groupBy("block").agg(
+        F.collect_list(found).alias("known"))
+    scored = blocks.join(known, "block", "left").select("ids", "sizes", "places", "tokens", "known").mapInArrow(measure, schema)
     return scored.withColumn("mean_log_likelihood", F.col("log_likelihood") / F.nullif("n_tokens", F.lit(0)))
 
 
