@@ -1,4 +1,5 @@
--- Goalkeeper fact after the weekly batches; stat_id packs the match id above the player id.
+-- Goalkeeper fact after the weekly batches; stat_id packs the match id above the player id,
+-- or mixes both into a negative number where they are too long for that.
 WITH f AS (SELECT *, date_trunc('week', fetched_at AT TIME ZONE 'UTC') AS wk FROM fixture_feed),
 cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wk, fixture.id
@@ -18,7 +19,10 @@ batch AS (
                    AND p.player.id IS NOT NULL) WHERE k = 1),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fixture_id, p.player.id ORDER BY wk DESC) AS lk
                         FROM batch) WHERE lk = 1)
-SELECT fixture_id * 4294967296 + p.player.id AS stat_id, fixture_id AS match_id, p.player.id AS player_id,
+SELECT CASE WHEN fixture_id BETWEEN 0 AND 2147483647 AND p.player.id BETWEEN 0 AND 4294967295
+            THEN CAST(CAST(fixture_id AS HUGEINT) * 4294967296 + p.player.id AS BIGINT)
+            ELSE CAST(-1 - (CAST(fixture_id AS HUGEINT) * 618033988749894847 + p.player.id) % 9223372036854775783 AS BIGINT)
+       END AS stat_id, fixture_id AS match_id, p.player.id AS player_id,
        p.statistics[1].games.minutes AS minutes_played, p.statistics[1].goals.saves AS saves,
        p.statistics[1].goals.conceded AS goals_conceded,
        coalesce(p.statistics[1].goals.conceded, 0) = 0 AND coalesce(p.statistics[1].games.minutes, 0) > 0 AS clean_sheet
