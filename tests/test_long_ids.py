@@ -39,6 +39,7 @@ def test_statistics_keys_are_unique_and_packed_where_ids_fit(spark):
     ("season_dashboard", 33),
     ("staging_csv_roundtrip", 7),
     ("upsert_fact_player_stat", 4),
+    ("upsert_fact_gk_stat", 3),
 ])
 def test_job_takes_long_match_ids(spark, long_ids, name, rows):
     assert getattr(jobs, name)(spark, long_ids, team_id=golden.FOCUS).count() == rows
