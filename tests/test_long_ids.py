@@ -41,6 +41,7 @@ def test_statistics_keys_are_unique_and_packed_where_ids_fit(spark):
     ("upsert_fact_player_stat", 4),
     ("upsert_fact_gk_stat", 3),
     ("warehouse_refresh", 7),
+    ("warehouse_drift", 0),
 ])
 def test_job_takes_long_match_ids(spark, long_ids, name, rows):
     assert getattr(jobs, name)(spark, long_ids, team_id=golden.FOCUS).count() == rows
