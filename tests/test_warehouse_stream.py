@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import golden
 from pyspark.sql import functions as F
 
 from touchline import jobs
@@ -48,3 +49,14 @@ def test_any_order_restart_and_repeated_batch(spark, data_dir, tmp_path):
     again = run()
     assert sorted((tmp_path / "warehouse" / "_commits").glob("v*.json")) == versions
     assert sorted(warehouse_stream.table_values(again).collect(), key=str) == expected
+
+
+def test_streams_read_tables_that_are_folders(spark, tmp_path):
+    landed, folder = golden.landed(spark), str(tmp_path)
+    for name, df in (("api_responses", landed.api), ("fixture_feed", landed.fixtures), ("player_stat_feed", landed.stats)):
+        df.repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    built = star.build_star(landed.api, landed.fixtures, landed.stats, golden.FOCUS).tables()
+    stored = jobs.stream_warehouse_refresh(spark, folder, team_id=golden.FOCUS)
+    assert sorted(stored.collect(), key=str) == sorted(warehouse_stream.table_values(built).collect(), key=str)
+    assert jobs.stream_fixture_state(spark, folder).count() == landed.fixtures.count()
+    assert jobs.stream_stat_upsert(spark, folder, team_id=golden.FOCUS).count() == built["fact_player_stat"].count()
