@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 from touchline import jobs
 from touchline.sources import feeds, staging
@@ -24,6 +25,13 @@ def test_raw_feeds_round_trip(spark, data_dir):
     assert "\\u" not in text and any(ord(c) > 127 for c in text)
 
 
+def test_raw_feeds_take_far_less_space_than_their_text(spark, data_dir):
+    landed = load_landed(spark, os.path.join(data_dir, "odd"), whole_rows=True)
+    path = feeds.write_feeds(landed, tempfile.mkdtemp(prefix="feeds-"))["fixture_player_stats"]
+    text = spark.read.text(path).selectExpr("sum(octet_length(value))").first()[0]
+    assert 4 * sum(f.stat().st_size for f in Path(path).glob("part-*")) < text
+
+
 def test_staging_csv_round_trip_is_lossless(spark, data_dir):
     got = jobs.staging_csv_roundtrip(spark, os.path.join(data_dir, "odd")).collect()
     assert len(got) == 7
