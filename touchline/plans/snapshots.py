@@ -182,8 +182,9 @@ def flatten_player_lines(stats: DataFrame) -> DataFrame:
     A response that landed twice has the same call number both times, so
     copies are dropped among the narrow lines, by their place in the call."""
     lines = explode_player_lines(stats, fields=[
-        "position", "minutes", "rating", "goals", "assists", "saves", "conceded", "yellow", "red"]).dropDuplicates(
-        ["request_seq", "block_index", "player_index"])
+        "position", "minutes", "rating", "goals", "assists", "saves", "conceded", "yellow", "red"])
+    # Dealt out first, so that lines are not sorted before the shuffle as well.
+    lines = lines.repartition("request_seq").dropDuplicates(["request_seq", "block_index", "player_index"])
     return lines.select(
         "request_seq", F.col("block_index").cast("int"), F.col("player_index").cast("int"),
         "fixture_id", "team_id", "player_id", "player_name", "has_stats", "position",
