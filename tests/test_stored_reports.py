@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import golden
 import pytest
+from pyspark.sql import functions as F
 from touchline import jobs
-from touchline.plans import players
+from touchline.plans import players, snapshots
 from touchline.schemas import MERGE_KEYS
 
 FOCUS = jobs.FOCUS_TEAM
@@ -64,3 +65,20 @@ def test_a_team_without_player_statistics_has_no_cards(spark):
     landed = golden.landed(spark, stats=rows)
     assert {r.team_id for r in players.current_team_blocks(landed.stats).collect()} == {1, 3}
     assert {r.team_id for r in players.discipline_report(landed.fixtures, landed.stats).collect()} == {1}
+
+
+def test_lines_of_current_responses_are_chosen_without_sorting_them(spark, capsys):
+    landed = golden.landed(spark)
+    for chosen in (snapshots.stat_lines(landed.stats), players.current_team_blocks(landed.stats)):
+        chosen.explain()
+        plan = capsys.readouterr().out
+        assert "ShuffledHashJoin" in plan and "Window" not in plan
+
+
+def test_current_lines_without_copies_older_and_emptied_responses(spark):
+    stats = golden.landed(spark).stats
+    once, twice = (sorted(map(repr, snapshots.stat_lines(rows).collect())) for rows in (stats, stats.unionAll(stats)))
+    assert once and once == twice
+    later = stats.withColumn("request_seq", F.col("request_seq") + 10 ** 9).withColumn(
+        "fetched_at", F.timestamp_seconds(F.lit(4 * 10 ** 9))).withColumn("stats", F.slice("stats", 1, 0))
+    assert snapshots.stat_lines(stats.unionAll(later)).collect() == []
