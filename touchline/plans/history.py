@@ -44,7 +44,7 @@ def player_lines_as_of(api: DataFrame, feed: DataFrame, stats: DataFrame) -> Dat
     They are NULL for players that no squad had listed by then."""
     kickoff = F.timestamp_seconds("kickoff_epoch")
     lines = current_match_lines(stats).select("fixture_id", "player_id", F.col("team_id").alias("line_team_id")).join(
-        current_snapshots(feed).select("fixture_id", kickoff.alias("kickoff")), "fixture_id").select(
+        current_snapshots(feed).select("fixture_id", kickoff.alias("kickoff")).hint("shuffle_hash"), "fixture_id").select(
         "fixture_id", "player_id", "kickoff", "line_team_id")
     versions = player_dimension_history(api).withColumnRenamed("team_id", "club_id")
     last = feed.agg(F.max(F.timestamp_seconds("fixture.timestamp"))).first()[0]
