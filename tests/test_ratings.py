@@ -79,3 +79,22 @@ def test_slices_carry_ratings_forward(spark):
     passes = [len([p for p in os.listdir(os.path.join(folder, d)) if p.startswith("step=")])
               for d in os.listdir(folder) if d.startswith("slice=")]
     assert len(passes) > 1 and max(passes) * 4 <= 30 + 4
+
+
+def test_steps_do_not_grow_with_the_calendar(spark, tmp_path):
+    """Teams that play twice a day: a slice covers days, not months, and each match is read by few steps (invented scores)."""
+    pick = random.Random(3)
+    rows = []
+    for n in range(1200):
+        home, away = pick.sample(range(8), 2)
+        rows.append((n, 1_600_000_000 + n // 8 * 86_400, home, away, pick.choice([0.0, 0.5, 1.0])))
+    matches = spark.createDataFrame(rows, "fixture_id bigint, kickoff_epoch bigint, home_team_id bigint, away_team_id bigint, s double")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ratings, "rated_matches", lambda feed: feed)
+        solved = ratings.solve_elo(spark, matches, folder=str(tmp_path / "elo"), slice_matches=150)
+        got = {r.team_id: 1500 + r.gain for r in ratings._final_ratings(solved).collect()}
+    expected, _ = _sequential(rows)
+    assert all(abs(got[team] - expected[team]) < 1e-6 for team in expected)
+    slices = list((tmp_path / "elo").glob("slice=*"))
+    assert len(slices) > 1
+    assert max(len(list(part.glob("step=*"))) for part in slices) * 4 <= 24

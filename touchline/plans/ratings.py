@@ -6,20 +6,19 @@ draw or loss, and the home side gains K (S - E) while the away side loses
 it. The update order makes this a chain across all teams, so instead of
 one pass in order it is solved as a fixed point, which stays distributed:
 
-* a match's rating change depends only on the teams' ratings before it,
-  and a rating before a match is 1500 plus the team's earlier changes (a
-  running sum per team);
-* starting from all changes 0, each pass recomputes every change from the
-  previous pass's ratings. Changes of matches with no earlier dependency
-  are exact after one pass, those one step further after two, and so on;
-  the passes stop when no change moves by more than ``tolerance``.
-
-The number of passes grows with the matches a team plays, so the calendar is
+* every match gives a row to each of its teams, with both sides' ratings as last known;
+* a step sums up, team by team, the changes that these ratings lead to, and so gets
+  the team's rating before each match. The rows then go to the opponents, who
+  take that rating into account in the next step. That is the only shuffle of a step;
+* ratings before matches with no earlier dependency are right at once, those one match
+  further a step later, and so on; the steps stop when no rating moves by more than ``tolerance``.
+
+The number of steps grows with the matches a team plays, so the calendar is
 cut into slices in which no team plays many, and solved slice by slice: each
-starts from the ratings that the ones before it end with, and its passes read
+starts from the ratings that the ones before it end with, and its steps read
 only its own matches. That also bounds the matches of a team that one task sorts.
 
-Each pass is written to the shared checkpoint folder, which cuts the plan
+A few steps make a pass. Each pass is written to the shared checkpoint folder, which cuts the plan
 lineage and lets a lost executor recompute only the current pass.
 """
 
@@ -35,9 +34,15 @@ from touchline.operators.lookback import time_bucket
 from touchline.plans.snapshots import current_snapshots
 from touchline.session import new_run_folder
 
-# Matches of one team after which a new calendar slice starts. A slice takes
-# fewer steps than its parts together, so it is as long as one task sorts with ease.
-SLICE_MATCHES = 1000
+# Matches of one team after which a new calendar slice starts. All matches of a
+# slice go through each of its steps. Up to about this length, a slice takes few
+# more steps than its parts would; beyond it, steps grow with the length.
+SLICE_MATCHES = 250
+# Slices start on whole days, so that they stay short for teams with many matches.
+SLICE_SECONDS = 24 * 3600
+# How often a step goes over a team's matches: two settle the ratings at least
+# one match further in each step, a third saves about a quarter of the steps.
+SWEEPS = 3
 START_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
@@ -62,8 +67,8 @@ def _team_rows(matches: DataFrame, *keep: str) -> DataFrame:
 def _slice_starts(team_rows: DataFrame, most: int) -> list[int]:
     """First time bucket of every slice after the first: the busiest team of
     each bucket adds up to at most ``most`` matches per slice, or the slice is
-    one bucket. There are as many buckets as the calendar has months."""
-    per_team = team_rows.groupBy("team_id", time_bucket("kickoff_epoch").alias("bucket")).count()
+    one bucket. There are as many buckets as the calendar has days."""
+    per_team = team_rows.groupBy("team_id", time_bucket("kickoff_epoch", SLICE_SECONDS).alias("bucket")).count()
     starts, played = [], 0
     for bucket, busiest in per_team.groupBy("bucket").agg(F.max("count")).orderBy("bucket").collect():
         if played and played + busiest > most:
@@ -73,26 +78,39 @@ def _slice_starts(team_rows: DataFrame, most: int) -> list[int]:
     return starts
 
 
-#: What a step carries along for each match.
-_MATCH = ("kickoff_epoch", "s", "home_team_id", "away_team_id", "home_start", "away_start")
+def _expected(own: str, other: str) -> F.Column:
+    """Score that a side rated ``own`` is expected to reach against one rated ``other``."""
+    return 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col(other) - F.col(own)) / SCALE))
 
 
-def _step(matches: DataFrame, k: float) -> DataFrame:
-    """Every match with its rating change ``d`` under the ratings that the changes
-    in ``matches`` lead to, and how far that ``moved`` it."""
-    sides = F.array(F.struct(F.col("home_team_id").alias("team_id"), F.lit(1.0).alias("sign"), F.col("home_start").alias("start")),
-                    F.struct(F.col("away_team_id").alias("team_id"), F.lit(-1.0).alias("sign"), F.col("away_start").alias("start")))
-    rows = matches.select("fixture_id", "d", *_MATCH, F.inline(sides))
-    earlier = Window.partitionBy("team_id").orderBy("kickoff_epoch", "fixture_id").rowsBetween(Window.unboundedPreceding, -1)
-    rating = F.col("start") + F.coalesce(F.sum(F.col("sign") * F.col("d")).over(earlier), F.lit(0.0))
-    # Both rows of a match carry the same values; the greater is either.
-    paired = rows.withColumn("rating", rating).groupBy("fixture_id").agg(
-        *(F.max(c).alias(c) for c in _MATCH), F.max("d").alias("before"),
-        F.max(F.when(F.col("sign") > 0, F.col("rating"))).alias("home_before"),
-        F.max(F.when(F.col("sign") < 0, F.col("rating"))).alias("away_before"))
-    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("away_before") - F.col("home_before")) / SCALE))
-    d = k * (F.col("s") - expected)
-    return paired.select("fixture_id", *_MATCH, "home_before", "away_before", d.alias("d"), F.abs(d - F.col("before")).alias("moved"))
+def _sides(matches: DataFrame) -> DataFrame:
+    """A row for each side of every match: its score, its rating and that of the other side."""
+    def side(own: str, other: str, score: F.Column) -> F.Column:
+        return F.struct(F.col(f"{own}_team_id").alias("team_id"), F.col(f"{other}_team_id").alias("opponent_id"),
+                        F.lit(own == "home").alias("home"), score.alias("score"),
+                        F.col(f"{own}_start").alias("rating"), F.col(f"{other}_start").alias("other"))
+
+    return matches.select("fixture_id", "kickoff_epoch", F.inline(F.array(
+        side("home", "away", F.col("s")), side("away", "home", 1.0 - F.col("s")))))
+
+
+def _step(rows: DataFrame, k: float) -> DataFrame:
+    """Each team's ratings before its matches, under the opponents' ratings in
+    ``rows``, handed to the opponents; ``moved`` is how far a rating went."""
+    order = Window.partitionBy("team_id").orderBy("kickoff_epoch", "fixture_id")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    # A team's first rating is the one it starts with, in every step.
+    found = rows.withColumn("start", F.first("rating").over(order.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "now", F.col("rating"))
+    # A team's own ratings follow from each other; going over them again needs no shuffle.
+    for _ in range(SWEEPS):
+        change = k * (F.col("score") - _expected("now", "other"))
+        found = found.withColumn("change", change).withColumn(
+            "now", F.col("start") + F.coalesce(F.sum("change").over(earlier), F.lit(0.0)))
+    return found.select(
+        "fixture_id", "kickoff_epoch", F.col("opponent_id").alias("team_id"), F.col("team_id").alias("opponent_id"),
+        (~F.col("home")).alias("home"), (1.0 - F.col("score")).alias("score"), F.col("other").alias("rating"),
+        F.col("now").alias("other"), F.abs(F.col("now") - F.col("rating")).alias("moved"))
 
 
 def _final_ratings(solved: DataFrame) -> DataFrame:
@@ -106,20 +124,23 @@ def _solve_slice(spark: SparkSession, matches: DataFrame, ratings: DataFrame, k:
     def start(side: str) -> DataFrame:
         return ratings.select(F.col("team_id").alias(f"{side}_team_id"), F.col("rating").alias(f"{side}_start"))
 
-    solved = matches.join(start("home"), "home_team_id", "left").join(start("away"), "away_team_id", "left").fillna(
-        START_RATING, ["home_start", "away_start"]).withColumn("d", F.lit(0.0))
-    # Exact after at most as many steps as there are matches. Several steps
+    rows = _sides(matches.join(start("home"), "home_team_id", "left").join(start("away"), "away_team_id", "left").fillna(
+        START_RATING, ["home_start", "away_start"]))
+    # Settled after at most two steps more than there are matches. Several steps
     # run in one written pass (fewer jobs); the check looks at the pass's last step.
-    for step in range(0, matches.count() + 1, steps_per_pass):
+    for step in range(0, matches.count() + 2, steps_per_pass):
         for _ in range(steps_per_pass):
-            solved = _step(solved, k)
+            rows = _step(rows, k)
         moved = Observation(f"elo_step_{step}")
         path = os.path.join(folder, f"step={step:05d}")
-        solved.observe(moved, F.coalesce(F.max("moved"), F.lit(0.0)).alias("moved")).write.parquet(path)
-        solved = spark.read.parquet(path)
+        rows.observe(moved, F.coalesce(F.max("moved"), F.lit(0.0)).alias("moved")).drop("moved").write.parquet(path)
+        rows = spark.read.parquet(path)
         if moved.get["moved"] <= tolerance:
             break
-    return solved
+    return rows.where("home").select(
+        "fixture_id", "kickoff_epoch", F.col("team_id").alias("home_team_id"), F.col("opponent_id").alias("away_team_id"),
+        F.col("rating").alias("home_before"), F.col("other").alias("away_before"),
+        (k * (F.col("score") - _expected("rating", "other"))).alias("d"))
 
 
 def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, tolerance: float = 1e-10,
@@ -131,7 +152,7 @@ def solve_elo(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR, toleran
     rated_matches(feed).write.parquet(matches_path)
     matches = spark.read.parquet(matches_path)
     starts = _slice_starts(_team_rows(matches), slice_matches)
-    bucket = time_bucket("kickoff_epoch")
+    bucket = time_bucket("kickoff_epoch", SLICE_SECONDS)
     ratings = spark.createDataFrame([], "team_id bigint, rating double")
     solved: DataFrame | None = None
     for n, (first, after) in enumerate(zip([None, *starts], [*starts, None], strict=True)):
@@ -159,7 +180,6 @@ def elo_match_ratings(spark: SparkSession, feed: DataFrame, k: float = K_FACTOR,
                       tolerance: float = 1e-10) -> DataFrame:
     """Per rated match: both sides' ratings before kick-off, the home side's
     expected score and the rating change it received."""
-    expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("away_before") - F.col("home_before")) / SCALE))
     return solve_elo(spark, feed, k, tolerance).select(
         "fixture_id", "kickoff_epoch", "home_team_id", "away_team_id", "home_before", "away_before",
-        expected.alias("home_expected"), F.col("d").alias("home_change"))
+        _expected("home_before", "away_before").alias("home_expected"), F.col("d").alias("home_change"))
