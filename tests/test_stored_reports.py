@@ -8,7 +8,7 @@ import golden
 import pytest
 from pyspark.sql import functions as F
 from touchline import jobs
-from touchline.plans import players, snapshots
+from touchline.plans import players, snapshots, star
 from touchline.schemas import MERGE_KEYS
 
 FOCUS = jobs.FOCUS_TEAM
@@ -82,3 +82,14 @@ def test_current_lines_without_copies_older_and_emptied_responses(spark):
     later = stats.withColumn("request_seq", F.col("request_seq") + 10 ** 9).withColumn(
         "fetched_at", F.timestamp_seconds(F.lit(4 * 10 ** 9))).withColumn("stats", F.slice("stats", 1, 0))
     assert snapshots.stat_lines(stats.unionAll(later)).collect() == []
+
+
+def test_a_clubs_lines_are_picked_before_they_are_matched_with_its_fixtures(spark, capsys):
+    stats = golden.landed(spark).stats
+    lines = star.FocusInputs(None, None, stats, 1, fixture_ids=stats.select("fixture_id").distinct()).lines
+    lines.explain()
+    plan = capsys.readouterr().out
+    # The plan is printed from its last step to its first.
+    assert plan.index("LeftSemi") < plan.index("Generate")
+    expected = snapshots.stat_lines(stats, fields=star.STAT_FIELDS).where("team_id = 1").collect()
+    assert expected and sorted(map(repr, lines.collect())) == sorted(map(repr, expected))

@@ -169,24 +169,28 @@ def of_current_response(rows: DataFrame, stats: DataFrame, by: Sequence[str] = (
 
 
 def landed_stat_lines(stats: DataFrame, by: Sequence[str] = (), fixture_ids: DataFrame | None = None,
-                      fields: Sequence[str] | None = None) -> DataFrame:
+                      fields: Sequence[str] | None = None, team_id: int | None = None) -> DataFrame:
     """As ``stat_lines``, but a response that landed twice gives its lines twice."""
-    chosen = stats if fixture_ids is None else stats.join(fixture_ids, [*by, "fixture_id"], "left_semi")
-    return of_current_response(explode_player_lines(chosen, keep=by, fields=fields), stats, by)
+    lines = explode_player_lines(stats, keep=by, fields=fields)
+    if team_id is not None:
+        lines = lines.where(F.col("team_id") == team_id)
+    if fixture_ids is not None:
+        lines = lines.join(fixture_ids, [*by, "fixture_id"], "left_semi")
+    return of_current_response(lines, stats, by)
 
 
 def stat_lines(stats: DataFrame, by: Sequence[str] = (), fixture_ids: DataFrame | None = None,
-               fields: Sequence[str] | None = None) -> DataFrame:
+               fields: Sequence[str] | None = None, team_id: int | None = None) -> DataFrame:
     """Player lines of every fixture's current statistics response.
 
     Lines are flattened first and the current response is chosen over the
     narrow lines, so the wide nested rows never cross a shuffle. Empty
     responses still take part in the choice, so a later empty response
     means the fixture has no current lines. Landed copies of a response
-    are collapsed. ``fixture_ids`` (with ``by`` columns) restricts the
-    fixtures before the shuffle.
+    are collapsed. ``team_id`` restricts the lines to one team where the
+    responses are read, and ``fixture_ids`` (with ``by`` columns) to some fixtures.
     """
-    return landed_stat_lines(stats, by, fixture_ids, fields).dropDuplicates(
+    return landed_stat_lines(stats, by, fixture_ids, fields, team_id).dropDuplicates(
         [*by, "fixture_id", "request_seq", "block_index", "player_index"])
 
 

@@ -75,8 +75,7 @@ class FocusInputs:
     @cached_property
     def lines(self) -> DataFrame:
         """The team's lines from the current statistics of its fixtures."""
-        lines = stat_lines(self.stats, self.by, fixture_ids=self.fixture_ids, fields=STAT_FIELDS)
-        return lines.where(F.col("team_id") == self.team_id)
+        return stat_lines(self.stats, self.by, fixture_ids=self.fixture_ids, fields=STAT_FIELDS, team_id=self.team_id)
 
     @cached_property
     def profile(self) -> DataFrame:
